@@ -36,28 +36,39 @@ def nearest_cells(points: DataFrame, centres: DataFrame) -> DataFrame:
     ).withColumnRenamed("nearest_id", "nearest_grid")
 
 
-def snap_rows(rows: DataFrame, centres: DataFrame, radius: float = SNAP_RADIUS_DEG) -> DataFrame:
-    """Snap rows (source, id, region_code, lat, lng, grid_code) to cells.
+def _needs_search(df: DataFrame) -> DataFrame:
+    return df.filter(F.col("grid_code").isNull()).select("region_code", "lat", "lng")
+
+
+def attach_cells(df: DataFrame, found: DataFrame, radius: float = SNAP_RADIUS_DEG) -> DataFrame:
+    """Apply nearest-cell results to rows with region_code, lat, lng, grid_code.
 
     A row with a grid_code keeps it (distance null). Otherwise the nearest
     centre of its region is taken when within ``radius`` (inclusive); the
-    distance is reported either way. Missing coordinates give nulls.
+    distance is reported either way. Missing coordinates give nulls. All other
+    columns are kept.
     """
-    todo = rows.filter(F.col("grid_code").isNull())
-    found = nearest_cells(todo, centres)
-    keyed = rows.join(found, ["region_code", "lat", "lng"], "left")
-    searched = F.col("grid_code").isNull()
-    return keyed.select(
-        "source",
-        "id",
-        "region_code",
-        F.when(~searched, F.col("grid_code"))
-        .when(F.col("distance") <= radius, F.col("nearest_grid"))
-        .alias("grid_code"),
-        F.when(searched, F.col("distance")).alias("distance"),
-        "lat",
-        "lng",
+    keyed = df.withColumn("_given", F.col("grid_code")).drop("grid_code").join(
+        found, ["region_code", "lat", "lng"], "left"
     )
+    searched = F.col("_given").isNull()
+    return keyed.withColumn(
+        "grid_code",
+        F.when(~searched, F.col("_given")).when(F.col("distance") <= radius, F.col("nearest_grid")),
+    ).withColumn("distance", F.when(searched, F.col("distance"))).drop("_given", "nearest_grid")
+
+
+def snap_frames(centres: DataFrame, *frames: DataFrame, radius: float = SNAP_RADIUS_DEG) -> list[DataFrame]:
+    """Snap several row sets with one nearest-cell search over their distinct positions."""
+    positions = _needs_search(frames[0])
+    for f in frames[1:]:
+        positions = positions.unionByName(_needs_search(f))
+    found = nearest_cells(positions, centres)
+    return [attach_cells(f, found, radius) for f in frames]
+
+
+def snap_rows(rows: DataFrame, centres: DataFrame, radius: float = SNAP_RADIUS_DEG) -> DataFrame:
+    return snap_frames(centres, rows, radius=radius)[0]
 
 
 def ticket_rows(tickets: DataFrame) -> DataFrame:

@@ -38,9 +38,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage or keep streaming state write below it. The setting
     must come from the cluster; there is no machine-local fallback.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path
