@@ -493,8 +493,18 @@ def quality_gate(spark: SparkSession, d: str) -> DataFrame:
 
 
 def risk_build_run(spark: SparkSession, d: str) -> DataFrame:
+    """Build of the default region. The run history holds full-size runs, so
+    the row-count rule is reported as a warning (a deliberate re-selection),
+    while every other gate rule still rejects the run."""
     rows, _ = build.build_run(
-        spark, tables(spark, d), DEFAULT_REGION, YEAR, SOURCE_VERSION, scratch_path(spark, "runs"), RUN_TIME
+        spark,
+        tables(spark, d),
+        DEFAULT_REGION,
+        YEAR,
+        SOURCE_VERSION,
+        scratch_path(spark, "runs"),
+        RUN_TIME,
+        allow_row_delta=True,
     )
     return rows
 

@@ -33,15 +33,6 @@ _LARGEST_RADIUS = 1000.0  # degrees; larger than any distance between valid coor
 _EDGE_MARGIN = 1.0001  # bucket side over radius, so float rounding at a bucket edge stays safe
 
 
-def _radii(first: float, enclosure: float | None) -> list[float]:
-    """Radii growing fourfold; sixteenfold once only outlines are searched."""
-    out = [first]
-    while out[-1] < _LARGEST_RADIUS:
-        wide = enclosure is not None and out[-1] >= enclosure
-        out.append(out[-1] * (16.0 if wide else 4.0))
-    return out
-
-
 def _bucketed_candidates(cands: DataFrame, scope: Sequence[str], side: float) -> DataFrame:
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     return (
@@ -156,16 +147,35 @@ def nearest(
     cands = cands.checkpoint()
     outline = outline_candidates(cands, scope, enclosure).checkpoint() if enclosure else None
     settled: list[DataFrame] = []
-    previous = 0.0
-    for radius in _radii(first_radius, enclosure):
-        use = outline if (outline is not None and previous >= enclosure) else cands
-        best = _best_within(remaining, use, scope, radius).checkpoint()
+    radius = first_radius
+    # Near radii run one after another: each settles most of what is left.
+    while True:
+        best = _best_within(remaining, cands, scope, radius).checkpoint()
         done = F.col("_dist") <= radius
         settled.append(best.filter(done))
         remaining = best.filter(~F.coalesce(done, F.lit(False))).select(*scope, "_plat", "_plng")
-        previous = radius
         if remaining.isEmpty():
             break
+        if outline is not None and radius >= enclosure:
+            break
+        if radius >= _LARGEST_RADIUS:
+            break
+        radius *= 4.0
+    if outline is not None and radius < _LARGEST_RADIUS and not remaining.isEmpty():
+        # Far points: every wider radius over the outline in one job; each
+        # point keeps the answer of the smallest radius that settles it.
+        wide = []
+        r = radius
+        while r < _LARGEST_RADIUS:
+            r *= 16.0
+            wide.append(_best_within(remaining, outline, scope, r).withColumn("_r", F.lit(r)))
+        tried = wide[0]
+        for w in wide[1:]:
+            tried = tried.unionByName(w)
+        first = tried.filter(F.col("_dist") <= F.col("_r")).groupBy(*scope, "_plat", "_plng").agg(
+            F.min_by(F.struct("_nid", "_dist"), F.col("_r")).alias("_w")
+        )
+        settled.append(first.select(*scope, "_plat", "_plng", F.col("_w._nid").alias("_nid"), F.col("_w._dist").alias("_dist")))
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)

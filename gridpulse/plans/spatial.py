@@ -181,7 +181,7 @@ def nearest_station_per_hour(reporting: DataFrame, centres: DataFrame) -> DataFr
     """
     sets = reporting.groupBy("region_code", "analysis_month", "hour_of_day").agg(
         F.sort_array(F.collect_set("station_code")).alias("_members")
-    ).withColumn("set_id", F.xxhash64("_members"))
+    ).withColumn("set_id", F.array_join(F.transform("_members", lambda m: m.cast("string")), ","))
     members = (
         sets.select("region_code", "set_id", F.explode("_members").alias("station_code"))
         .distinct()
@@ -189,12 +189,10 @@ def nearest_station_per_hour(reporting: DataFrame, centres: DataFrame) -> DataFr
             reporting.select("region_code", "station_code", "lat", "lng").distinct(),
             ["region_code", "station_code"],
         )
-        .withColumn("scope_id", F.concat_ws("#", "region_code", F.col("set_id").cast("string")))
+        .withColumn("scope_id", F.concat_ws("#", "region_code", "set_id"))
     )
     set_ids = broadcast_if_small(sets.select("region_code", "set_id").distinct())
-    cells = centres.join(set_ids, "region_code").withColumn(
-        "scope_id", F.concat_ws("#", "region_code", F.col("set_id").cast("string"))
-    )
+    cells = centres.join(set_ids, "region_code").withColumn("scope_id", F.concat_ws("#", "region_code", "set_id"))
     found = nearest(
         cells,
         members,

@@ -84,8 +84,12 @@ def read_air_reports(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
 
     The station name is the file name up to the first '(' or '_'.
     """
+    width = 2 * len(REPORT_COLUMNS) - 1
+    schema = ", ".join(f"_c{i} string" for i in range(width))
     raw = (
         spark.read.option("header", False)
+        .option("mode", "PERMISSIVE")
+        .schema(schema)
         .csv(paths if isinstance(paths, str) else list(paths))
         .withColumn("_file", F.col("_metadata.file_path"))
     )
