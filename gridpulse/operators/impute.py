@@ -41,7 +41,7 @@ def limited_interpolation(
     for c in columns:
         p, q, i = F.col(f"_{c}_p"), F.col(f"_{c}_q"), F.col("_pos")
         near = F.coalesce(i - p["i"] <= limit, F.lit(False)) | F.coalesce(q["i"] - i <= limit, F.lit(False))
-        both = p["v"] + (q["v"] - p["v"]) * (i - p["i"]) / (q["i"] - p["i"])
+        both = p["v"] + F.try_divide((q["v"] - p["v"]) * (i - p["i"]), q["i"] - p["i"])
         value = F.when(p.isNotNull() & q.isNotNull(), both).otherwise(F.coalesce(p["v"], q["v"]))
         fill = F.col(c).isNull() & near
         out = out.withColumn(f"{c}_interpolated", fill).withColumn(c, F.when(fill, value).otherwise(F.col(c)))

@@ -19,7 +19,8 @@ def parsed_readings(readings: DataFrame, midnight: str = "next_day") -> DataFram
 
 def interpolated(readings: DataFrame, limit: int = 2) -> DataFrame:
     r = parsed_readings(readings)
-    return limited_interpolation(r, ["station_code"], ["measured_at"], ["no2", "co"], limit)
+    # The label breaks ties of two labels naming the same hour, so positions are total.
+    return limited_interpolation(r, ["station_code"], ["measured_at", "measured_text"], ["no2", "co"], limit)
 
 
 def air_limited_interpolation(readings: DataFrame, limit: int = 2) -> DataFrame:

@@ -198,9 +198,26 @@ def cell_contract(polygons: DataFrame, boxes: DataFrame | None = None) -> DataFr
 
 
 # ------------------------------------------------------------------------- air
+READING_VALUES = ("pm10", "pm25", "o3", "no2", "co", "so2", "source_file")
+
+
+def distinct_readings(readings: DataFrame) -> DataFrame:
+    """One row per (station_code, measured_text).
+
+    Exact repeats collapse to one row. Copies of one reading that disagree
+    are resolved to a single row deterministically: the copy with the most
+    non-null pollutant values, then the larger values in column order.
+    """
+    filled = sum((F.col(c).isNotNull().cast("int") for c in READING_VALUES[:-1]), F.lit(0))
+    best = F.max(F.struct(filled.alias("_filled"), *[F.col(c) for c in READING_VALUES])).alias("_r")
+    return readings.groupBy("station_code", "measured_text").agg(best).select(
+        "station_code", "measured_text", *[F.col(f"_r.{c}").alias(c) for c in READING_VALUES]
+    )
+
+
 def air_readings(readings: DataFrame, midnight: str = "next_day") -> DataFrame:
-    """Distinct readings (exact repeats once) with parsed hour labels."""
-    r = readings.distinct()
+    """Distinct readings (one per station and label) with parsed hour labels."""
+    r = distinct_readings(readings)
     ts = timeparse.parse_air_label(F.col("measured_text"), F.col("source_file"), midnight)
     return r.withColumn("measured_at", ts).select(
         "*",
