@@ -44,12 +44,22 @@ def weekday_index(ts: Column) -> Column:
     return F.weekday(ts)
 
 
+def _weekday_label(ts: Column, labels) -> Column:
+    wd = weekday_index(ts)
+    out = F.when(wd == 0, F.lit(labels[0]))
+    for i, label in enumerate(labels[1:], start=1):
+        out = out.when(wd == i, F.lit(label))
+    return out
+
+
 def weekday_short(ts: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(x) for x in WEEKDAY_SHORT]), weekday_index(ts) + 1)
+    """Korean short weekday name; null when the time is null."""
+    return _weekday_label(ts, WEEKDAY_SHORT)
 
 
 def weekday_long(ts: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(x) for x in WEEKDAY_LONG]), weekday_index(ts) + 1)
+    """Korean full weekday name; null when the time is null."""
+    return _weekday_label(ts, WEEKDAY_LONG)
 
 
 def day_type(ts: Column) -> Column:

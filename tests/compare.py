@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 import os
 import re
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = (
@@ -45,7 +47,7 @@ def _norm(v, digits: int):
         return round(v, digits) + 0.0
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(_norm(x, digits) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
@@ -78,14 +80,13 @@ def assert_same(spark_df, expected: pd.DataFrame, digits: int = 6, max_show: int
     got_pdf = spark_df.toPandas()
     missing = [c for c in cols if c not in expected.columns]
     assert not missing, f"columns missing in the expected result: {missing}"
-    got = sorted(rows_of(got_pdf, cols, digits), key=_key)
-    exp = sorted(rows_of(expected, cols, digits), key=_key)
+    got = Counter(rows_of(got_pdf, cols, digits))
+    exp = Counter(rows_of(expected, cols, digits))
     if got != exp:
-        gs, es = set(got), set(exp)
-        only_got = [r for r in got if r not in es][:max_show]
-        only_exp = [r for r in exp if r not in gs][:max_show]
+        only_got = sorted((got - exp).elements(), key=_key)[:max_show]
+        only_exp = sorted((exp - got).elements(), key=_key)[:max_show]
         raise AssertionError(
-            f"{len(got)} rows vs {len(exp)} expected\ncolumns {cols}\n"
+            f"{sum(got.values())} rows vs {sum(exp.values())} expected\ncolumns {cols}\n"
             f"only in job: {only_got}\nonly in SQL: {only_exp}"
         )
 
