@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,10 @@ from pyspark.sql import types as T
 from .joins import broadcast_if_small
 
 
+def _row_key(b: pd.DataFrame, groups: Sequence[str], i: int) -> tuple:
+    return tuple(None if pd.isna(b[g].iloc[i]) else b[g].iloc[i] for g in groups)
+
+
 def sequence_numbers(
     df: DataFrame,
     groups: Sequence[str],
@@ -41,24 +47,41 @@ def sequence_numbers(
     )
 
     def number(batches):
+        # Rows arrive sorted by (groups, order), so each group is one run of
+        # rows; only the first run of a batch can continue the previous batch.
         pid = TaskContext.get().partitionId()
-        seen: dict = {}
+        last_key, last_count = None, 0
         for b in batches:
-            if len(b) == 0:
+            n = len(b)
+            if n == 0:
                 continue
-            key = list(zip(*[b[g] for g in group_names])) if group_names else [()] * len(b)
-            local = []
-            for k in key:
-                k = tuple(None if (x is None or x != x) else x for x in k)
-                seen[k] = seen.get(k, 0) + 1
-                local.append(seen[k])
+            change = np.zeros(n, dtype=bool)
+            change[0] = True
+            for g in group_names:
+                na = b[g].isna().to_numpy()
+                vals = b[g].to_numpy()
+                diff = (na[1:] != na[:-1]) | (~na[1:] & ~na[:-1] & (vals[1:] != vals[:-1]))
+                change[1:] |= diff
+            run = np.cumsum(change) - 1
+            starts = np.flatnonzero(change)
+            local = np.arange(n, dtype=np.int64) - starts[run] + 1
+            first_key = _row_key(b, group_names, 0)
+            if first_key == last_key:
+                local[run == 0] += last_count
+            last_key, last_count = _row_key(b, group_names, n - 1), int(local[-1])
             yield b.assign(_part=pid, _local=local)
 
     numbered = ranged.mapInPandas(number, schema).checkpoint()
     counts = numbered.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", *groups, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    joined = numbered.join(broadcast_if_small(offsets), ["_part", *groups], "left")
+    o = offsets.select(
+        F.col("_part").alias("_o_part"), *[F.col(g).alias(f"_o_{i}") for i, g in enumerate(groups)], "_offset"
+    )
+    o = broadcast_if_small(o)
+    # Null group keys form a group of their own, so the keys match null-safely.
+    cond = [numbered["_part"] == o["_o_part"]] + [numbered[g].eqNullSafe(o[f"_o_{i}"]) for i, g in enumerate(groups)]
+    joined = numbered.join(o, cond, "left")
     return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
-        "_part", "_local", "_offset"
+        "_part", "_local", "_offset", "_o_part", *[f"_o_{i}" for i in range(len(groups))]
     )
