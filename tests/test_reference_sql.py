@@ -32,6 +32,8 @@ LATTICE_JOBS = {
     "policy_zones",
     "risk_fact_reconciled_insert",
     "nearest_station_per_hour",
+    "log_demand_risk_index",
+    "enforcement_stream_demand",
 }
 
 # Risk jobs need every scored month-hour to have a reporting station, which
