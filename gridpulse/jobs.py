@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import geocode, publish as pub
-from .operators.joins import broadcast_if_small
+from .operators.joins import broadcast_bounded
 from .operators.selection import active_cells, keep_selected, selection_report, simple_active_cells
 from .plans import air, build, calendar, contracts, hashing, reports, risk, spatial
 from .plans.prepare import prepare
-from .session import scratch_path
+from .session import cut_lineage, scratch_path
 from .sources.tables import tables
 from .streaming import demand as stream_demand
 
@@ -96,7 +96,7 @@ def road_side_correction_station(spark: SparkSession, d: str) -> DataFrame:
 def air_grid_env(spark: SparkSession, d: str) -> DataFrame:
     t = tables(spark, d)
     p = prepare(t)
-    kept = _kept(p).checkpoint()
+    kept = cut_lineage(_kept(p))
     rows = risk.air_rows(contracts.air_contract(t.air_readings, t.air_stations, YEAR))
     months = rows.select("region_code", "analysis_month").distinct()
     risk.check_hours_covered(rows, months)
@@ -202,7 +202,7 @@ def geocode_tier_report(spark: SparkSession, d: str) -> DataFrame:
         F.countDistinct("place_text").alias("places"), F.count(F.lit(1)).alias("tickets")
     )
     totals = j.groupBy("region_code").agg(F.count(F.lit(1)).alias("_all"))
-    return per.join(broadcast_if_small(totals), "region_code").select(
+    return per.join(broadcast_bounded(totals), "region_code").select(
         "region_code",
         F.col("tier").cast("int"),
         "places",
@@ -306,13 +306,13 @@ def active_grid_selection(spark: SparkSession, d: str) -> DataFrame:
 
 def grid_selection_report(spark: SparkSession, d: str) -> DataFrame:
     p = _prepared(spark, d)
-    kept = _kept(p).checkpoint()
+    kept = cut_lineage(_kept(p))
     return selection_report(p.cells, kept, p.tickets, p.apartments)
 
 
 def apply_grid_selection(spark: SparkSession, d: str) -> DataFrame:
     p = _prepared(spark, d)
-    kept = _kept(p).checkpoint()
+    kept = cut_lineage(_kept(p))
     parts = [
         keep_selected(p.tickets, kept).select(F.lit("enforcement").alias("source"), F.col("event_id").cast("string").alias("id"), "region_code", "grid_code"),
         keep_selected(p.apartments, kept).select(F.lit("apartment").alias("source"), F.col("kapt_code").alias("id"), "region_code", "grid_code"),

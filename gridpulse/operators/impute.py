@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import broadcast_if_small
 
 
 def limited_interpolation(
@@ -56,11 +55,11 @@ def group_means(df: DataFrame, keys: Sequence[str], columns: Sequence[str], suff
 def join_means(df: DataFrame, means: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join of per-group means onto detail rows.
 
-    The means table has one row per group (few groups, partially aggregated
-    before the shuffle), so it is broadcast behind a size check and the
-    detail rows are never shuffled for it.
+    The means table has one row per group, partially aggregated before its
+    shuffle; adaptive execution broadcasts it when its measured size is
+    small, so the detail rows are then not shuffled for it.
     """
-    return df.join(broadcast_if_small(means), list(keys), "left")
+    return df.join(means, list(keys), "left")
 
 
 def tiered_fill(

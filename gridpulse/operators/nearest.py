@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from ..functions.geometry import distance_deg
 
 _LARGEST_RADIUS = 1000.0  # degrees; larger than any distance between valid coordinates
@@ -142,26 +143,27 @@ def nearest(
         .distinct()
         .join(scopes, list(scope), "left_semi")
     )
-    # Both candidate sets are read once per radius: materialise them in the
-    # checkpoint folder, which also keeps each radius' plan short.
-    cands = cands.checkpoint()
-    outline = outline_candidates(cands, scope, enclosure).checkpoint() if enclosure else None
+    # The candidates are read once per radius: materialise them in the
+    # checkpoint folder, which also keeps each radius' plan short. The outline
+    # is only built when far points are left over.
+    cands = cut_lineage(cands)
     settled: list[DataFrame] = []
     radius = first_radius
     # Near radii run one after another: each settles most of what is left.
     while True:
-        best = _best_within(remaining, cands, scope, radius).checkpoint()
+        best = cut_lineage(_best_within(remaining, cands, scope, radius))
         done = F.col("_dist") <= radius
         settled.append(best.filter(done))
         remaining = best.filter(~F.coalesce(done, F.lit(False))).select(*scope, "_plat", "_plng")
         if remaining.isEmpty():
             break
-        if outline is not None and radius >= enclosure:
+        if enclosure is not None and radius >= enclosure:
             break
         if radius >= _LARGEST_RADIUS:
             break
         radius *= 4.0
-    if outline is not None and radius < _LARGEST_RADIUS and not remaining.isEmpty():
+    if enclosure is not None and radius < _LARGEST_RADIUS and not remaining.isEmpty():
+        outline = cut_lineage(outline_candidates(cands, scope, enclosure))
         # Far points: every wider radius over the outline in one job; each
         # point keeps the answer of the smallest radius that settles it.
         wide = []

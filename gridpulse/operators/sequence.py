@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .joins import broadcast_if_small
+from ..session import cut_lineage
+from .joins import broadcast_bounded
 
 
 def _row_key(b: pd.DataFrame, groups: Sequence[str], i: int) -> tuple:
@@ -71,14 +72,14 @@ def sequence_numbers(
             last_key, last_count = _row_key(b, group_names, n - 1), int(local[-1])
             yield b.assign(_part=pid, _local=local)
 
-    numbered = ranged.mapInPandas(number, schema).checkpoint()
+    numbered = cut_lineage(ranged.mapInPandas(number, schema))
     counts = numbered.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", *groups, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
     o = offsets.select(
         F.col("_part").alias("_o_part"), *[F.col(g).alias(f"_o_{i}") for i, g in enumerate(groups)], "_offset"
     )
-    o = broadcast_if_small(o)
+    o = broadcast_bounded(o)  # shuffle partitions x groups rows
     # Null group keys form a group of their own, so the keys match null-safely.
     cond = [numbered["_part"] == o["_o_part"]] + [numbered[g].eqNullSafe(o[f"_o_{i}"]) for i, g in enumerate(groups)]
     joined = numbered.join(o, cond, "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import timeparse
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import broadcast_bounded
 from ..operators.sequence import sequence_numbers
 from . import contracts
 
@@ -26,10 +26,10 @@ def working_day_tickets(
         & (F.col("enforced_at") < F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz"))
         & (F.weekday("enforced_at") <= 4)
     ).withColumn("_date", F.to_date("enforced_at"))
-    everywhere = broadcast_if_small(
+    everywhere = broadcast_bounded(
         holidays.filter(F.col("region_code").isNull()).select(F.col("holiday_date").alias("_date")).distinct()
     )
-    regional = broadcast_if_small(
+    regional = broadcast_bounded(
         holidays.filter(F.col("region_code").isNotNull())
         .select(F.col("holiday_date").alias("_date"), "region_code")
         .distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import text, timeparse
 from ..functions.geometry import ring_geometry
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import broadcast_bounded, broadcast_if_small
 
 SUCCESS = "성공"  # geocoded
 FAILURE = "실패"  # not geocoded
@@ -168,7 +168,7 @@ def cell_contract(polygons: DataFrame, boxes: DataFrame | None = None) -> DataFr
     """
     g = cell_geometry(polygons)
     if boxes is not None:
-        b = broadcast_if_small(
+        b = broadcast_bounded(
             boxes.select(
                 "region_code",
                 F.col("min_lat").alias("_b_min_lat"),

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ..session import cut_lineage
 from ..sources.tables import Tables
 from . import contracts, spatial
 
@@ -41,7 +42,7 @@ def prepare(
     ``tickets`` / ``apartments`` may be given already cleaned (for example with
     coordinates filled by the geocoder); by default they come from the tables.
     """
-    cells = contracts.cell_geometry(t.grid_polygons).checkpoint()
+    cells = cut_lineage(contracts.cell_geometry(t.grid_polygons))
     tk = contracts.tickets(t.enforcement_events) if tickets is None else tickets
     ap = contracts.apartments(t.apartment_complexes) if apartments is None else apartments
     st = t.air_stations.withColumn("grid_code", spatial.F.lit(None).cast("string"))

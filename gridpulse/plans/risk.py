@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import broadcast_if_small
+from ..session import cut_lineage
+from ..operators.joins import broadcast_bounded
 from ..operators.selection import active_cells, simple_active_cells
 from . import contracts, spatial
 from .prepare import Prepared
@@ -48,7 +49,7 @@ def minmax(c: str, eps: float = 0.0) -> Column:
 
 def with_minmax(df: DataFrame, scope: list[str], columns: list[str], eps: float = 0.0) -> DataFrame:
     """Replace columns by their min-max scaled values within ``scope``."""
-    b = broadcast_if_small(minmax_bounds(df, scope, columns))
+    b = broadcast_bounded(minmax_bounds(df, scope, columns))
     out = df.join(b, scope, "left")
     for c in columns:
         out = out.withColumn(c, minmax(c, eps))
@@ -81,7 +82,7 @@ def ticket_months(p: Prepared, year: int) -> DataFrame:
 
 def demand_counts(p: Prepared, kept: DataFrame, year: int = ANALYSIS_YEAR) -> DataFrame:
     """Per region, month with a snapped ticket, and kept cell: distinct tickets (0 if none)."""
-    months = broadcast_if_small(ticket_months(p, year))
+    months = broadcast_bounded(ticket_months(p, year))
     counts = (
         year_tickets(p, year)
         .filter(F.col("grid_code").isNotNull())
@@ -132,16 +133,16 @@ def grid_env(air: DataFrame, kept: DataFrame, cells: DataFrame, months: DataFram
     """Per kept cell, month and hour: nearest reporting station's no2, co and
     env_sensitivity = 0.5 mm(no2) + 0.5 mm(co) within (region, month)."""
     if months is not None:
-        air = air.join(broadcast_if_small(months), ["region_code", "analysis_month"], "left_semi")
+        air = air.join(broadcast_bounded(months), ["region_code", "analysis_month"], "left_semi")
     centres = cells.join(kept.select("region_code", "grid_code"), ["region_code", "grid_code"], "left_semi").select(
         "region_code", "grid_code", "center_lat", "center_lng"
     )
     reporting = air.select("region_code", "station_code", "lat", "lng", "analysis_month", "hour_of_day")
     nearest = spatial.nearest_station_per_hour(reporting, centres)
-    values = broadcast_if_small(air.select("station_code", "analysis_month", "hour_of_day", "no2", "co"))
+    values = air.select("station_code", "analysis_month", "hour_of_day", "no2", "co")
     rows = nearest.join(values, ["station_code", "analysis_month", "hour_of_day"], "left")
     used = rows.select("region_code", "analysis_month", "no2", "co")
-    bounds = broadcast_if_small(minmax_bounds(used, ["region_code", "analysis_month"], ["no2", "co"]))
+    bounds = broadcast_bounded(minmax_bounds(used, ["region_code", "analysis_month"], ["no2", "co"]))
     return rows.join(bounds, ["region_code", "analysis_month"], "left").select(
         "region_code",
         "grid_code",
@@ -190,7 +191,7 @@ def regional_risk(
         ticket_months(p, year)
         .join(air.select("region_code", "analysis_month").distinct(), ["region_code", "analysis_month"])
     )
-    months = months.checkpoint()
+    months = cut_lineage(months)
     regions_kept = kept.select("region_code").distinct()
     lacking = regions_kept.join(months, "region_code", "left_anti").orderBy("region_code").limit(5).collect()
     if lacking:
@@ -218,9 +219,9 @@ def regional_risk(
     if run_ids is None:
         ids = F.concat(F.col("region_code"), F.lit(f"-{year}"))
     else:
-        env = env.join(broadcast_if_small(run_ids), "region_code", "left")
+        env = env.join(broadcast_bounded(run_ids), "region_code", "left")
         ids = F.col("pipeline_run_id")
-    rows = env.join(broadcast_if_small(cell_month), ["region_code", "analysis_month", "grid_code"], "inner")
+    rows = env.join(cell_month, ["region_code", "analysis_month", "grid_code"], "inner")
     traffic = traffic_weight(F.col("hour_of_day"))
     score = 100.0 * (
         W_SUPPLY * F.col("supply_shortage")
@@ -247,8 +248,14 @@ def regional_risk(
 
 
 def regional_risk_from_tables(p: Prepared, t, year: int = ANALYSIS_YEAR, min_tickets: int = 50) -> DataFrame:
-    kept = active_cells(p.cells, p.tickets, p.apartments, p.stations, min_tickets).checkpoint()
-    air = contracts.air_contract(t.air_readings, t.air_stations, year)
+    """The index from prepared inputs. The snapped tickets (only the columns
+    the index reads) and the air contract are each read several times, so
+    both are written once to the checkpoint folder instead of being parsed,
+    deduplicated and snapped again for every use."""
+    tickets = cut_lineage(p.tickets.select("event_id", "region_code", "grid_code", "enforced_at"))
+    p = Prepared(tickets, p.apartments, p.stations, p.cells)
+    kept = cut_lineage(active_cells(p.cells, p.tickets, p.apartments, p.stations, min_tickets))
+    air = cut_lineage(contracts.air_contract(t.air_readings, t.air_stations, year))
     return regional_risk(p, air, kept, year)
 
 
@@ -300,8 +307,8 @@ def log_demand_risk(p: Prepared, readings: DataFrame, stations: DataFrame, year:
     rows = (
         base.join(near, ["region_code", "grid_code"], "left")
         .select("*", hours())
-        .join(broadcast_if_small(st_hour), ["station_code", "hour_of_day"], "left")
-        .join(broadcast_if_small(reg_hour), ["region_code", "hour_of_day"], "left")
+        .join(st_hour, ["station_code", "hour_of_day"], "left")
+        .join(broadcast_bounded(reg_hour), ["region_code", "hour_of_day"], "left")
     )
     no2 = F.coalesce(F.col("no2"), F.col("no2_r"))
     co = F.coalesce(F.col("co"), F.col("co_r"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geometry import KM_PER_DEGREE
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import broadcast_bounded
 from ..operators.nearest import nearest
 from . import contracts
 
@@ -191,7 +191,7 @@ def nearest_station_per_hour(reporting: DataFrame, centres: DataFrame) -> DataFr
         )
         .withColumn("scope_id", F.concat_ws("#", "region_code", "set_id"))
     )
-    set_ids = broadcast_if_small(sets.select("region_code", "set_id").distinct())
+    set_ids = broadcast_bounded(sets.select("region_code", "set_id").distinct())
     cells = centres.join(set_ids, "region_code").withColumn("scope_id", F.concat_ws("#", "region_code", "set_id"))
     found = nearest(
         cells,
@@ -233,7 +233,7 @@ def inside_box(lat, lng):
 
 
 def _boxes(boxes: DataFrame) -> DataFrame:
-    return broadcast_if_small(
+    return broadcast_bounded(
         boxes.select(
             "region_code",
             F.col("min_lat").alias("_b_min_lat"),

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def get_session(master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
@@ -47,3 +48,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, kind: str) -> str:
     """A fresh sub-folder of the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), kind, uuid.uuid4().hex)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    The rows are persisted first, so the checkpoint writes what the counting
+    job computed instead of computing the plan a second time; the persisted
+    copy is released once the checkpoint is written. The written copy lives in
+    the shared checkpoint folder, so it survives the loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

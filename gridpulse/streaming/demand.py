@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..session import cut_lineage
 from ..plans import contracts, spatial
 
 COUNT_KEY = ["region_code", "analysis_year", "analysis_month", "grid_code"]
@@ -62,7 +63,7 @@ def start(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(source_dir).dropDuplicates(["event_id"])
-    centres = centres.checkpoint()
+    centres = cut_lineage(centres)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = batch_counts(batch, centres)
