@@ -1,0 +1,8 @@
+-- Run history after publishing the new pangyo 2025 run: new run active, former active validated.
+WITH former AS (SELECT active_run_id FROM active_versions WHERE region_code = 'pangyo' AND analysis_year = 2025)
+SELECT pipeline_run_id, region_code, analysis_year,
+  CASE WHEN pipeline_run_id IN (SELECT active_run_id FROM former) THEN 'VALIDATED' ELSE status END AS status,
+  input_version, input_manifest_sha256, activated_at
+FROM pipeline_runs WHERE pipeline_run_id <> 'pangyo-2025-src-2025-5-20260501T000000Z'
+UNION ALL
+SELECT 'pangyo-2025-src-2025-5-20260501T000000Z', 'pangyo', 2025, 'ACTIVE', 'src-2025.5', repeat('0', 64), TIMESTAMP '2026-05-01 00:00:00'

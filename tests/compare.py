@@ -93,3 +93,22 @@ def assert_same(spark_df, expected: pd.DataFrame, digits: int = 6, max_show: int
 
 def words(sql: str) -> str:
     return re.sub(r"\s+", " ", sql)
+
+
+def assert_close_by_key(spark_df, expected: pd.DataFrame, keys, tolerance: float) -> None:
+    """Rows matched by key; floats may differ by ``tolerance``.
+
+    For results rounded to a fixed number of places: a mean that lies on a
+    rounding tie can land on either side depending on summation order.
+    """
+    cols = list(spark_df.columns)
+    got = {tuple(r[:len(keys)]): r for r in rows_of(spark_df.toPandas(), list(keys) + [c for c in cols if c not in keys], 12)}
+    exp = {tuple(r[:len(keys)]): r for r in rows_of(expected, list(keys) + [c for c in cols if c not in keys], 12)}
+    assert got.keys() == exp.keys(), f"keys differ: {sorted(set(got) ^ set(exp), key=_key)[:5]}"
+    for k, g in got.items():
+        e = exp[k]
+        for a, b in zip(g, e):
+            if isinstance(a, float) and isinstance(b, float):
+                assert abs(a - b) <= tolerance, (k, g, e)
+            else:
+                assert a == b, (k, g, e)

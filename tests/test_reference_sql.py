@@ -12,7 +12,7 @@ import os
 
 import pytest
 
-from compare import assert_same, run_sql
+from compare import assert_close_by_key, assert_same, run_sql
 from gridpulse import jobs
 from gridpulse.oracle import load_sql, sql_names
 
@@ -34,6 +34,7 @@ LATTICE_JOBS = {
     "nearest_station_per_hour",
     "log_demand_risk_index",
     "enforcement_stream_demand",
+    "source_fact_insert",
 }
 
 # Risk jobs need every scored month-hour to have a reporting station, which
@@ -51,8 +52,23 @@ for _name in sql_names():
         CASES.append((_name, "odd"))
 
 
+# Jobs whose floats are rounded to fixed places: (key columns, tolerance of one
+# unit in the last place, since a mean on a rounding tie may go either way).
+ROUNDED = {
+    "annual_air_profile": (["station_code", "hour_of_day"], 1.0001e-4),
+    "log_demand_risk_index": (["region_code", "grid_code", "hour_of_day"], 1.0001e-2),
+    "geocode_tier_report": (["region_code", "tier"], 1.0001e-1),
+    "grid_selection_report": (["region_code"], 1.0001e-1),
+}
+
+
 @pytest.mark.parametrize("name,folder", CASES)
 def test_job_equals_reference_sql(spark, data_root, name, folder):
     d = os.path.join(data_root, folder)
     expected = run_sql(d, load_sql(name))
-    assert_same(getattr(jobs, name)(spark, d), expected)
+    got = getattr(jobs, name)(spark, d)
+    if name in ROUNDED:
+        keys, tolerance = ROUNDED[name]
+        assert_close_by_key(got, expected, keys, tolerance)
+    else:
+        assert_same(got, expected)
