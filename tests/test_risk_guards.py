@@ -34,3 +34,18 @@ def test_region_guard_flags_foreign_rows(spark, tiny_dir):
     assert passed == {"mixed": False, "own": True}
     with pytest.raises(GuardError):
         raise_on_region_guard(report)
+
+
+def test_referential_guard_names_unknown_codes(spark):
+    from gridpulse.plans.reports import GuardError, raise_on_violations, referential_violations
+
+    cells = spark.createDataFrame([("a", "g1"), ("b", "g2")], "region_code string, grid_code string")
+    tickets = spark.createDataFrame(
+        [(1, "a", "g1"), (2, "a", "g2"), (3, "a", "g2"), (4, "b", None), (5, "b", "zz")],
+        "event_id bigint, region_code string, grid_code string",
+    )
+    bad = referential_violations(tickets, cells)
+    assert {(r["region_code"], r["grid_code"], r["tickets"]) for r in bad.collect()} == {("a", "g2", 2), ("b", "zz", 1)}
+    with pytest.raises(GuardError) as err:
+        raise_on_violations(bad)
+    assert "g2 (a)" in str(err.value) and "zz (b)" in str(err.value)
