@@ -3,6 +3,7 @@ and the input manifest with file hashes."""
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 import pandas as pd
@@ -68,7 +69,7 @@ def read_csv_any_encoding(
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     bad = [r["path"] for r in picked if r["encoding"] is None]
     if bad:
-        print(f"skipped {len(bad)} files no encoding could decode: {bad[:5]}")
+        warnings.warn(f"skipped {len(bad)} files no encoding could decode: {bad[:5]}", stacklevel=2)
     if out is None:
         raise ValueError("no readable CSV file")
     return out

@@ -86,3 +86,27 @@ def test_months_are_normalised_apart(spark):
         for r in rows.select("analysis_month", "grid_code", "demand_pressure").distinct().collect()
     }
     assert demand == {(10, "g1"): 1.0, (10, "g2"): 0.0, (11, "g1"): 0.0, (11, "g2"): 1.0}
+
+
+def test_digest_ignores_row_order(spark):
+    counts = {("a", 10): {"g1": 3, "g2": 1}, ("b", 10): {"g1": 1, "g2": 2}}
+    rows = regional_risk(*_inputs(spark, ["a", "b"], counts))
+    shuffled = rows.orderBy(F.col("risk_score").desc(), "grid_code").repartition(5)
+    assert _digests(rows) == _digests(shuffled)
+
+
+def test_export_writes_twelve_decimals_and_refuses_to_overwrite(spark, tmp_path):
+    import pytest
+
+    from gridpulse.plans.export import export_risk_csv
+
+    counts = {("a", 10): {"g1": 3, "g2": 1}}
+    rows = regional_risk(*_inputs(spark, ["a"], counts))
+    out = str(tmp_path / "risk_csv")
+    export_risk_csv(rows, out)
+    text = spark.read.option("header", True).csv(out)
+    assert text.count() == rows.count()
+    score = text.select("risk_score").first()["risk_score"]
+    assert len(score.split(".")[1]) == 12
+    with pytest.raises(Exception):
+        export_risk_csv(rows, out)
