@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.geometry import KM_PER_DEGREE
 from ..operators.joins import broadcast_bounded
 from ..operators.nearest import nearest
+from ..session import cut_lineage
 from . import contracts
 
 SNAP_RADIUS_DEG = 0.03  # about 3 km: farther rows belong to no cell
@@ -156,6 +157,7 @@ def nearest_cell_checked(
 
 def nearest_station_overall(stations: DataFrame, centres: DataFrame) -> DataFrame:
     """Nearest station of the region for every cell (ties: smaller station_code)."""
+    centres = cut_lineage(centres)  # searched and joined back: computed once
     found = nearest(
         centres,
         stations,
@@ -179,6 +181,10 @@ def nearest_station_per_hour(reporting: DataFrame, centres: DataFrame) -> DataFr
     runs once per distinct station set and cell and is then spread back over
     the month-hours of that set.
     """
+    # Both inputs are read several times below and are small (stations x
+    # month-hours, one row per cell): write them once instead of recomputing.
+    reporting = cut_lineage(reporting)
+    centres = cut_lineage(centres)
     sets = reporting.groupBy("region_code", "analysis_month", "hour_of_day").agg(
         F.sort_array(F.collect_set("station_code")).alias("_members")
     ).withColumn("set_id", F.array_join(F.transform("_members", lambda m: m.cast("string")), ","))
