@@ -276,7 +276,14 @@ CO_CEILING = 1.79
 
 
 def log_demand_risk(p: Prepared, readings: DataFrame, stations: DataFrame, year: int = ANALYSIS_YEAR) -> DataFrame:
-    cells = simple_active_cells(p.cells, p.tickets, p.apartments)
+    """The older model, per region without a month split (see module notes).
+
+    The snapped tickets are read twice (active cells, yearly counts), so the
+    columns used are written once to the checkpoint folder.
+    """
+    tickets = cut_lineage(p.tickets.select("event_id", "region_code", "grid_code", "enforced_at"))
+    p = Prepared(tickets, p.apartments, p.stations, p.cells)
+    cells = cut_lineage(simple_active_cells(p.cells, p.tickets, p.apartments))
     counts = (
         year_tickets(p, year)
         .filter(F.col("grid_code").isNotNull())
