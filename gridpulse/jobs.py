@@ -18,7 +18,7 @@ from .operators import geocode, publish as pub
 from .operators.joins import broadcast_bounded
 from .operators.selection import active_cells, keep_selected, selection_report, simple_active_cells
 from .plans import air, build, calendar, contracts, hashing, reports, risk, spatial
-from .plans.prepare import prepare
+from .plans.prepare import Prepared, prepare
 from .session import cut_lineage, scratch_path
 from .sources.tables import tables
 from .streaming import demand as stream_demand
@@ -37,6 +37,14 @@ def _prepared(spark: SparkSession, d: str):
     return prepare(tables(spark, d))
 
 
+def _prepared_narrow(spark: SparkSession, d: str):
+    """Prepared inputs whose snapped tickets (the columns the selection and
+    demand jobs read) are written once, for jobs that read them twice."""
+    p = prepare(tables(spark, d))
+    tickets = cut_lineage(p.tickets.select("event_id", "region_code", "grid_code", "enforced_at"))
+    return Prepared(tickets, p.apartments, p.stations, p.cells)
+
+
 def _kept(p, min_tickets: int = 50) -> DataFrame:
     return active_cells(p.cells, p.tickets, p.apartments, p.stations, min_tickets)
 
@@ -142,7 +150,7 @@ def enforcement_type_frequency(spark: SparkSession, d: str) -> DataFrame:
 
 
 def enforcement_demand_counts(spark: SparkSession, d: str) -> DataFrame:
-    p = _prepared(spark, d)
+    p = _prepared_narrow(spark, d)
     return risk.demand_counts(p, _kept(p), YEAR)
 
 
@@ -305,13 +313,13 @@ def active_grid_selection(spark: SparkSession, d: str) -> DataFrame:
 
 
 def grid_selection_report(spark: SparkSession, d: str) -> DataFrame:
-    p = _prepared(spark, d)
+    p = _prepared_narrow(spark, d)
     kept = cut_lineage(_kept(p))
     return selection_report(p.cells, kept, p.tickets, p.apartments)
 
 
 def apply_grid_selection(spark: SparkSession, d: str) -> DataFrame:
-    p = _prepared(spark, d)
+    p = _prepared_narrow(spark, d)
     kept = cut_lineage(_kept(p))
     parts = [
         keep_selected(p.tickets, kept).select(F.lit("enforcement").alias("source"), F.col("event_id").cast("string").alias("id"), "region_code", "grid_code"),
