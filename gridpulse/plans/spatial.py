@@ -106,7 +106,10 @@ def station_rows(stations: DataFrame) -> DataFrame:
 
 
 def snap_to_grid(tickets: DataFrame, apartments: DataFrame, centres: DataFrame) -> DataFrame:
-    rows = ticket_rows(tickets).unionByName(apartment_rows(apartments))
+    """Snap tickets and apartments. The narrow rows are written once: they
+    feed both the search over distinct positions and the join back, and
+    deduplicating the tickets twice would shuffle the largest table twice."""
+    rows = cut_lineage(ticket_rows(tickets).unionByName(apartment_rows(apartments)))
     return snap_rows(rows, centres).select("source", "id", "region_code", "grid_code", "distance")
 
 
