@@ -452,13 +452,12 @@ def previous_run_rows(spark: SparkSession, d: str) -> DataFrame:
 def current_table_rows(spark: SparkSession, d: str, year: int = YEAR) -> DataFrame:
     """Row counts per region and table of the inputs of a build of ``year``."""
     t = tables(spark, d)
-    p = prepare(t)
-    air_rows = contracts.air_contract(t.air_readings, t.air_stations, year)
+    # Counts do not depend on the cells rows snap to, so nothing is snapped.
     parts = {
-        "grids": p.cells,
-        "apartments": p.apartments,
-        "enforcement": p.tickets.filter(F.year("enforced_at") == year),
-        "air_quality": air_rows,
+        "grids": t.grid_polygons.select("region_code", "grid_code").distinct(),
+        "apartments": contracts.apartments(t.apartment_complexes),
+        "enforcement": contracts.tickets(t.enforcement_events).filter(F.year("enforced_at") == year),
+        "air_quality": contracts.air_contract(t.air_readings, t.air_stations, year),
     }
     out = None
     for name, df in parts.items():
