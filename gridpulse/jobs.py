@@ -51,57 +51,69 @@ def _kept(p, min_tickets: int = 50) -> DataFrame:
 
 # ------------------------------------------------------------------------- air
 def air_time_parse(spark: SparkSession, d: str) -> DataFrame:
+    """Hour labels of the air reports parsed into timestamps; hour 24 is midnight ending the day."""
     return contracts.air_time_labels(tables(spark, d).air_readings)
 
 
 def station_from_file_name(spark: SparkSession, d: str) -> DataFrame:
+    """Station name, station kind and year read from each report file name."""
     return air.station_from_file_name(tables(spark, d).air_readings)
 
 
 def air_limited_interpolation(spark: SparkSession, d: str) -> DataFrame:
+    """No2 and co gaps of at most two rows filled by linear interpolation per station."""
     return air.air_limited_interpolation(tables(spark, d).air_readings)
 
 
 def air_gap_fill(spark: SparkSession, d: str) -> DataFrame:
+    """Interpolation, then station, regional and overall means, with the tier that filled each row."""
     t = tables(spark, d)
     return air.air_gap_fill(t.air_readings, t.air_stations)
 
 
 def air_ingest_imputation(spark: SparkSession, d: str) -> DataFrame:
+    """Null no2 and co take the region-month-hour mean, then the region-month mean."""
     t = tables(spark, d)
     return air.air_ingest_imputation(t.air_readings, t.air_stations)
 
 
 def air_contract_build(spark: SparkSession, d: str) -> DataFrame:
+    """Per station, month and hour means of the year, gaps filled from the region."""
     t = tables(spark, d)
     return contracts.air_contract(t.air_readings, t.air_stations, YEAR)
 
 
 def air_completeness_check(spark: SparkSession, d: str) -> DataFrame:
+    """Hours present and missing per station and month of the air contract (missing hours allowed)."""
     t = tables(spark, d)
     return air.check_air_completeness(contracts.air_contract(t.air_readings, t.air_stations, YEAR), allow_missing=True)
 
 
 def annual_air_profile(spark: SparkSession, d: str) -> DataFrame:
+    """One 24-hour profile per station over the year, placed in a placeholder month."""
     t = tables(spark, d)
     return air.annual_air_profile(t.air_readings, t.air_stations)
 
 
 def station_summary_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Minimum, mean and maximum no2 and co per station over the year."""
     return air.station_summary_stats(tables(spark, d).air_readings)
 
 
 def road_side_correction_weekday(spark: SparkSession, d: str) -> DataFrame:
+    """Background readings scaled to road level per region, month, weekday and hour."""
     t = tables(spark, d)
     return air.road_side_correction_weekday(t.air_readings, t.air_stations)
 
 
 def road_side_correction_station(spark: SparkSession, d: str) -> DataFrame:
+    """Each station's no2 and co scaled to the road reference per month and hour."""
     t = tables(spark, d)
     return air.road_side_correction_station(t.air_readings, t.air_stations)
 
 
 def air_grid_env(spark: SparkSession, d: str) -> DataFrame:
+    """Environmental sensitivity per active cell, month and hour from the nearest reporting station."""
     t = tables(spark, d)
     p = prepare(t)
     kept = cut_lineage(_kept(p))
@@ -113,15 +125,18 @@ def air_grid_env(spark: SparkSession, d: str) -> DataFrame:
 
 # --------------------------------------------------------------------- tickets
 def enforcement_contract_build(spark: SparkSession, d: str) -> DataFrame:
+    """Raw tickets cleaned into the enforcement table: parsed time, weekday, geocode status."""
     return contracts.enforcement_contract(tables(spark, d).enforcement_events)
 
 
 def weekday_holiday_filter(spark: SparkSession, d: str) -> DataFrame:
+    """Tickets of the year on working days (Monday to Friday, no holiday of the nation or region)."""
     t = tables(spark, d)
     return calendar.weekday_holiday_filter(contracts.tickets(t.enforcement_events), t.holidays)
 
 
 def working_day_calendar(spark: SparkSession, d: str) -> DataFrame:
+    """Air readings on dates that are working days in the region's tickets."""
     t = tables(spark, d)
     return calendar.working_day_readings(
         t.air_readings, t.air_stations, contracts.tickets(t.enforcement_events), t.holidays
@@ -129,44 +144,54 @@ def working_day_calendar(spark: SparkSession, d: str) -> DataFrame:
 
 
 def annual_collapse_enforcement(spark: SparkSession, d: str) -> DataFrame:
+    """A year of tickets moved into one placeholder month, weekday and time of day kept."""
     return calendar.annual_collapse(contracts.tickets(tables(spark, d).enforcement_events))
 
 
 def collapse_distribution_check(spark: SparkSession, d: str) -> DataFrame:
+    """Weekday counts before and after the collapse into one month."""
     collapsed = calendar.annual_collapse(contracts.tickets(tables(spark, d).enforcement_events))
     return calendar.collapse_distribution_check(collapsed)
 
 
 def day_category_labels(spark: SparkSession, d: str) -> DataFrame:
+    """Weekday name, day type and week part per ticket."""
     return calendar.day_category_labels(contracts.tickets(tables(spark, d).enforcement_events))
 
 
 def ticket_sequence_ids(spark: SparkSession, d: str) -> DataFrame:
+    """Gap-free ticket numbers per region in time order."""
     return calendar.ticket_sequence_ids(contracts.tickets(tables(spark, d).enforcement_events))
 
 
 def enforcement_type_frequency(spark: SparkSession, d: str) -> DataFrame:
+    """Ticket kinds per region with share and rank."""
     return reports.enforcement_type_frequency(contracts.tickets(tables(spark, d).enforcement_events))
 
 
 def enforcement_demand_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Monthly distinct tickets per active cell, zero where none: the demand input of the index."""
     p = _prepared_narrow(spark, d)
     return risk.demand_counts(p, _kept(p), YEAR)
 
 
 def apartment_supply_per_grid(spark: SparkSession, d: str) -> DataFrame:
+    """Complexes, open complexes and idle spaces per cell."""
     return risk.supply_per_cell(_prepared(spark, d).apartments)
 
 
 def apartment_contract_build(spark: SparkSession, d: str) -> DataFrame:
+    """Regional apartment complexes with parking count, open flag and idle spaces."""
     return contracts.apartment_contract(tables(spark, d).apartment_complexes)
 
 
 def grid_contract_build(spark: SparkSession, d: str) -> DataFrame:
+    """Cells with centre, bounds, area and a per-region id."""
     return contracts.cell_contract(tables(spark, d).grid_polygons)
 
 
 def grid_from_polygons(spark: SparkSession, d: str) -> DataFrame:
+    """Area centroid, bounds and ring area of every cell polygon."""
     return contracts.cell_geometry(tables(spark, d).grid_polygons)
 
 
@@ -176,28 +201,34 @@ def _places(spark: SparkSession, d: str) -> DataFrame:
 
 
 def place_text_cleaning(spark: SparkSession, d: str) -> DataFrame:
+    """Place texts with brackets, noise words and extra blanks removed."""
     return reports.place_text_cleaning(_places(spark, d))
 
 
 def core_address_extraction(spark: SparkSession, d: str) -> DataFrame:
+    """Road name and core address of each cleaned place text."""
     return reports.core_address_extraction(_places(spark, d))
 
 
 def place_evidence_filter(spark: SparkSession, d: str) -> DataFrame:
+    """Place texts flagged when they hold too little to look up."""
     return reports.place_evidence_filter(_places(spark, d))
 
 
 def apartment_address_normalise(spark: SparkSession, d: str) -> DataFrame:
+    """Apartment lot addresses cut after the lot number; road addresses trimmed."""
     return reports.apartment_address_normalise(tables(spark, d).apartment_complexes)
 
 
 def ordered_fallback_geocode(spark: SparkSession, d: str) -> DataFrame:
+    """Coordinates of each distinct place text from the first matching lookup variant."""
     t = tables(spark, d)
     places = t.enforcement_events.select("region_code", "place_text")
     return geocode.fallback_match(places, t.place_gazetteer, "place_text")
 
 
 def geocode_tier_report(spark: SparkSession, d: str) -> DataFrame:
+    """Places and tickets resolved at each lookup tier per region."""
     t = tables(spark, d)
     tk = contracts.tickets(t.enforcement_events).filter(F.col("raw_place_text").isNotNull())
     matched = geocode.fallback_match(
@@ -220,6 +251,7 @@ def geocode_tier_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def geocode_missing_coordinates(spark: SparkSession, d: str) -> DataFrame:
+    """Missing ticket and apartment coordinates filled from the cache, then the lookup."""
     t = tables(spark, d)
     tk, ap, _ = build.fill_coordinates(t, contracts.tickets(t.enforcement_events), contracts.apartments(t.apartment_complexes))
     return tk.select(
@@ -235,6 +267,7 @@ def _ticket_keys(t) -> DataFrame:
 
 
 def geocode_cache_update(spark: SparkSession, d: str) -> DataFrame:
+    """The regional lookup cache after resolving every uncached ticket place."""
     t = tables(spark, d)
     resolved = geocode.resolve_keys(_ticket_keys(t), t.geocode_cache, t.place_gazetteer)
     new = geocode.new_cache_entries(resolved, RUN_TIME)
@@ -244,6 +277,7 @@ def geocode_cache_update(spark: SparkSession, d: str) -> DataFrame:
 
 
 def geocode_remaining_keys(spark: SparkSession, d: str) -> DataFrame:
+    """Lookup keys of tickets lacking coordinates that the cache does not hold yet."""
     t = tables(spark, d)
     keys = _ticket_keys(t).select(
         "region_code", geocode.text.region_query(F.col("region_code"), F.col("key")).alias("query")
@@ -252,6 +286,7 @@ def geocode_remaining_keys(spark: SparkSession, d: str) -> DataFrame:
 
 
 def geocode_status_label(spark: SparkSession, d: str) -> DataFrame:
+    """Geocoded or not per ticket by a coordinate validity box."""
     tk = contracts.tickets(tables(spark, d).enforcement_events)
     ok = F.coalesce(F.col("lat").between(37.0, 38.0) & F.col("lng").between(127.0, 128.0), F.lit(False))
     return tk.select(
@@ -261,6 +296,7 @@ def geocode_status_label(spark: SparkSession, d: str) -> DataFrame:
 
 # --------------------------------------------------------------------- spatial
 def snap_to_grid(spark: SparkSession, d: str) -> DataFrame:
+    """Tickets and apartments snapped to the nearest cell centre of their region within 0.03 degrees."""
     t = tables(spark, d)
     return spatial.snap_to_grid(
         contracts.tickets(t.enforcement_events),
@@ -270,25 +306,30 @@ def snap_to_grid(spark: SparkSession, d: str) -> DataFrame:
 
 
 def snap_distance_summary(spark: SparkSession, d: str) -> DataFrame:
+    """How far accepted snaps lie from their cell centres, per region and source."""
     return spatial.snap_distance_summary(snap_to_grid(spark, d))
 
 
 def nearest_grid_unbounded(spark: SparkSession, d: str) -> DataFrame:
+    """Nearest cell of the region for every apartment with coordinates."""
     t = tables(spark, d)
     return spatial.nearest_cell_unbounded(t.apartment_complexes, contracts.cell_centres(t.grid_polygons))
 
 
 def nearest_grid_checked(spark: SparkSession, d: str) -> DataFrame:
+    """Nearest cells of apartments; fails when one lies beyond the reject distance."""
     t = tables(spark, d)
     return spatial.nearest_cell_checked(t.apartment_complexes, contracts.cell_centres(t.grid_polygons))
 
 
 def nearest_station_overall(spark: SparkSession, d: str) -> DataFrame:
+    """Nearest air station of the region for every cell."""
     t = tables(spark, d)
     return spatial.nearest_station_overall(t.air_stations, contracts.cell_centres(t.grid_polygons))
 
 
 def nearest_station_per_hour(spark: SparkSession, d: str) -> DataFrame:
+    """Nearest station reporting in each month and hour, for every cell."""
     t = tables(spark, d)
     a = contracts.air_contract(t.air_readings, t.air_stations, YEAR)
     reporting = a.select("region_code", "station_code", "lat", "lng", "analysis_month", "hour_of_day")
@@ -296,12 +337,14 @@ def nearest_station_per_hour(spark: SparkSession, d: str) -> DataFrame:
 
 
 def region_bbox_filter(spark: SparkSession, d: str) -> DataFrame:
+    """Tickets inside their region's lattice bounds."""
     t = tables(spark, d)
     boxes = spatial.lattice_boxes(contracts.cell_geometry(t.grid_polygons))
     return spatial.region_bbox_filter(contracts.tickets(t.enforcement_events), boxes)
 
 
 def outside_bbox_flags(spark: SparkSession, d: str) -> DataFrame:
+    """Apartments outside the box of their region's cell centres."""
     t = tables(spark, d)
     boxes = spatial.lattice_boxes(contracts.cell_centres(t.grid_polygons), use_centres=True)
     return spatial.outside_bbox_flags(t.apartment_complexes, boxes)
@@ -309,16 +352,19 @@ def outside_bbox_flags(spark: SparkSession, d: str) -> DataFrame:
 
 # ------------------------------------------------------------------- selection
 def active_grid_selection(spark: SparkSession, d: str) -> DataFrame:
+    """Cells to score: cells with apartments or a station, plus busy ticket-only cells."""
     return _kept(_prepared(spark, d))
 
 
 def grid_selection_report(spark: SparkSession, d: str) -> DataFrame:
+    """Cells before and after selection, tickets retained and apartment cell share."""
     p = _prepared_narrow(spark, d)
     kept = cut_lineage(_kept(p))
     return selection_report(p.cells, kept, p.tickets, p.apartments)
 
 
 def apply_grid_selection(spark: SparkSession, d: str) -> DataFrame:
+    """Tickets, apartments and stations pruned to the selected cells."""
     p = _prepared_narrow(spark, d)
     kept = cut_lineage(_kept(p))
     parts = [
@@ -330,21 +376,25 @@ def apply_grid_selection(spark: SparkSession, d: str) -> DataFrame:
 
 
 def simple_active_grids(spark: SparkSession, d: str) -> DataFrame:
+    """Older cell rule: cells holding a ticket or an apartment."""
     p = _prepared(spark, d)
     return simple_active_cells(p.cells, p.tickets, p.apartments, p.stations)
 
 
 def match_rate_report(spark: SparkSession, d: str) -> DataFrame:
+    """Share of tickets and apartments with a cell per region, against the gates."""
     p = _prepared(spark, d)
     return reports.match_rate_report(p.tickets, p.apartments)
 
 
 def referential_grid_guard(spark: SparkSession, d: str) -> DataFrame:
+    """Ticket cell codes unknown in their region's cell table."""
     t = tables(spark, d)
     return reports.referential_violations(contracts.tickets(t.enforcement_events), t.grid_polygons)
 
 
 def region_guard(spark: SparkSession, d: str) -> DataFrame:
+    """Per input table, rows that do not belong to the expected region."""
     t = tables(spark, d)
     return reports.region_guard(
         DEFAULT_REGION,
@@ -358,6 +408,7 @@ def region_guard(spark: SparkSession, d: str) -> DataFrame:
 
 
 def missing_value_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Null count per column of the raw source tables."""
     t = tables(spark, d)
     return reports.missing_value_counts(
         {
@@ -370,6 +421,7 @@ def missing_value_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def duplicate_key_check(spark: SparkSession, d: str) -> DataFrame:
+    """Repeated natural keys per raw table: harmless copies against conflicting rows."""
     t = tables(spark, d)
     return reports.duplicate_key_check(
         {
@@ -384,16 +436,19 @@ def duplicate_key_check(spark: SparkSession, d: str) -> DataFrame:
 
 # ------------------------------------------------------------------------ risk
 def regional_risk_index(spark: SparkSession, d: str) -> DataFrame:
+    """The 24-hour risk index per region, month, active cell and hour."""
     t = tables(spark, d)
     return risk.regional_risk_from_tables(prepare(t), t, YEAR)
 
 
 def log_demand_risk_index(spark: SparkSession, d: str) -> DataFrame:
+    """The older risk model: log demand, demand-scaled traffic, fixed-ceiling air score."""
     t = tables(spark, d)
     return risk.log_demand_risk(prepare(t), t.air_readings, t.air_stations, YEAR)
 
 
 def policy_zones(spark: SparkSession, d: str) -> DataFrame:
+    """Red and Green policy cells from demand pressure and idle supply."""
     t = tables(spark, d)
     p = prepare(t)
     idx = risk.regional_risk_from_tables(p, t, YEAR)
@@ -407,10 +462,12 @@ def policy_zones(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stable_region_hash(spark: SparkSession, d: str) -> DataFrame:
+    """Content digest of each region's risk rows, independent of other regions and row order."""
     return hashing.region_digests(regional_risk_index(spark, d).withColumn("pipeline_run_id", F.lit("fixed-run")))
 
 
 def risk_csv_export(spark: SparkSession, d: str) -> DataFrame:
+    """Risk rows exported as text with twelve decimals; an existing export is never overwritten."""
     from .plans.export import export_risk_csv
     from .plans.risk import RISK_COLUMNS
 
@@ -421,11 +478,13 @@ def risk_csv_export(spark: SparkSession, d: str) -> DataFrame:
 
 
 def risk_fact_reconciled_insert(spark: SparkSession, d: str) -> DataFrame:
+    """Risk rows keyed by the cell id; fails unless every row found its cell."""
     t = tables(spark, d)
     return pub.reconciled_risk_facts(regional_risk_index(spark, d), contracts.cell_contract(t.grid_polygons))
 
 
 def source_fact_insert(spark: SparkSession, d: str) -> DataFrame:
+    """Ticket facts keyed by the cell id and tagged with the run id."""
     t = tables(spark, d)
     p = prepare(t)
     rows = p.tickets.select(*contracts.ENFORCEMENT_COLUMNS)
@@ -438,6 +497,7 @@ def source_fact_insert(spark: SparkSession, d: str) -> DataFrame:
 
 # --------------------------------------------------------------------- publish
 def active_version_read(spark: SparkSession, d: str) -> DataFrame:
+    """Published runs of each region and year, read through the active pointer."""
     t = tables(spark, d)
     return pub.active_runs(t.active_versions, t.pipeline_runs).select(
         "region_code", "analysis_year", "active_run_id", "previous_run_id", "activated_at", "status", "input_version", "risk_rows"
@@ -445,6 +505,7 @@ def active_version_read(spark: SparkSession, d: str) -> DataFrame:
 
 
 def previous_run_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Table row counts recorded for the active run of each region and year."""
     t = tables(spark, d)
     return pub.previous_run_rows(t.active_versions, t.pipeline_runs)
 
@@ -469,6 +530,7 @@ def current_table_rows(spark: SparkSession, d: str, year: int = YEAR) -> DataFra
 
 
 def row_count_delta(spark: SparkSession, d: str) -> DataFrame:
+    """Relative change of input row counts against the active run's recorded counts."""
     t = tables(spark, d)
     return pub.row_count_delta(current_table_rows(spark, d), t.active_versions, t.pipeline_runs)
 
@@ -478,11 +540,13 @@ def _new_run() -> str:
 
 
 def publish_run(spark: SparkSession, d: str) -> DataFrame:
+    """Pointer table after publishing a new run for the default region and year."""
     t = tables(spark, d)
     return pub.publish_pointer(t.active_versions, DEFAULT_REGION, YEAR, _new_run(), RUN_TIME)
 
 
 def publish_run_statuses(spark: SparkSession, d: str) -> DataFrame:
+    """Run history after publishing: new run active, former active validated."""
     t = tables(spark, d)
     report = '{"region_code": "%s", "passed": true}' % DEFAULT_REGION
     return pub.publish_statuses(
@@ -491,11 +555,13 @@ def publish_run_statuses(spark: SparkSession, d: str) -> DataFrame:
 
 
 def rollback_active_run(spark: SparkSession, d: str) -> DataFrame:
+    """Pointer table after rolling the default region and year back to its previous run."""
     t = tables(spark, d)
     return pub.rollback_pointer(t.active_versions, DEFAULT_REGION, YEAR, RUN_TIME)
 
 
 def quality_gate(spark: SparkSession, d: str) -> DataFrame:
+    """The eleven quality rules of a regional build, every failure collected."""
     return build.gate_rules(spark, tables(spark, d), DEFAULT_REGION, YEAR)
 
 
@@ -518,6 +584,7 @@ def risk_build_run(spark: SparkSession, d: str) -> DataFrame:
 
 # ------------------------------------------------------------------- streaming
 def enforcement_stream_demand(spark: SparkSession, d: str) -> DataFrame:
+    """Monthly ticket counts per cell kept current by a stream over arriving ticket files."""
     t = tables(spark, d)
     work = scratch_path(spark, "stream_demand")
     centres = contracts.cell_centres(t.grid_polygons)
