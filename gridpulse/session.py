@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -51,15 +50,13 @@ def scratch_path(spark: SparkSession, kind: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+    """Write ``df`` once as Parquet below the checkpoint folder and continue from the written copy.
 
-    The rows are persisted first, so the checkpoint writes what the counting
-    job computed instead of computing the plan a second time; the persisted
-    copy is released once the checkpoint is written. The written copy lives in
-    the shared checkpoint folder, so it survives the loss of executors.
+    The copy lies in the shared folder, so it survives the loss of executors,
+    and later steps read only the columns they need. It stays until the
+    folder is cleared, since the returned frame is read lazily.
     """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    spark = df.sparkSession
+    path = scratch_path(spark, "tables")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
