@@ -184,7 +184,7 @@ def near_duplicates(
     """Per row: its id, ``fingerprint`` (long) and ``component_id``, the smallest id it is linked with."""
     marked = cut_lineage(df.select(F.col(id_col), fingerprint_column(text, shingle_words).alias("fingerprint")))
     distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min(id_col).alias("_first")))
-    roots = components(links(distinct, max_distance))
+    roots = components(cut_lineage(links(distinct, max_distance)))
     joined = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "_first", F.coalesce("root", "fingerprint").alias("_root")
     )
