@@ -11,22 +11,60 @@ token; repeated rows are packed one by one; other columns are carried along.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import cut_lineage
+from .tokens import PRETOKEN, codec
 
 CAPACITY = 2048
 END_TOKEN = 0
 GROUP_ROWS = 50_000
 
 
+@functools.lru_cache(maxsize=2)
+def _encoding(path: str) -> tiktoken.Encoding:
+    """Compiled encoder for a vocabulary file whose ids rise with the merge ranks."""
+    bpe = codec(path)
+    made = [merged for _, _, merged in bpe.merges]
+    if made != sorted(made):
+        raise ValueError(f"the ids of {path} do not follow its merge ranks")
+    ranks = {piece: i for i, piece in enumerate(bpe.pieces) if i not in bpe.added.values()}
+    return tiktoken.Encoding("packing", pat_str=PRETOKEN.pattern, mergeable_ranks=ranks, special_tokens=bpe.added)
+
+
+def token_ids(text: str | Column, path: str) -> Column:
+    """Packed ids of a text column, as ``tokens.encode_column`` gives them.
+
+    Its ids are only counted and copied here, so the compiled encoder serves.
+    That one refuses texts with very long runs of white space; these are left
+    to the codec.
+    """
+
+    @F.pandas_udf("binary")
+    def encode(texts: pd.Series) -> pd.Series:
+        encoding = _encoding(path)
+
+        def ids(text: str) -> bytes:
+            try:
+                return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+            except ValueError:
+                return next(codec(path).encode([text]))
+
+        return texts.map(ids)
+
+    return encode(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+
+
 def cut(df: DataFrame, ids: str = "ids", capacity: int = CAPACITY, end_token: int = END_TOKEN) -> DataFrame:
     """One row per piece: ``piece``, ``start``, ``length`` and the piece's packed ids.
 

@@ -53,7 +53,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def place_documents(docs: DataFrame) -> DataFrame:
     """Cut, digest and pack documents; the ids themselves need not be shuffled."""
-    ids = tokens.encode(docs.select("doc_id", "text"), tokens.vocabulary_path(VOCABULARY)).drop("text")
+    ids = docs.select("doc_id", packing.token_ids("text", tokens.vocabulary_path(VOCABULARY)).alias("ids"))
     pieces = packing.cut(ids).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(pieces)
 
