@@ -94,11 +94,11 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
 def _search_shard(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
     if queries.empty or vectors.empty:
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-    width = max(queries["vector"].map(len).max(), vectors["vector"].map(len).max())
-    asked, stored = _matrix(queries["vector"], width), _matrix(vectors["vector"], width)
+    width = max(queries["vector"].map(len).max(), vectors["stored"].map(len).max())
+    asked, stored = _matrix(queries["vector"], width), _matrix(vectors["stored"], width)
     if width and float(np.abs(asked).max()) * float(np.abs(stored).max()) * width < 2**53:
         asked, stored = asked.astype(np.float64), stored.astype(np.float64)  # sums are exact, and much faster
-    tree = KdTree(vectors["vec_id"].to_numpy(np.int64), stored)
+    tree = KdTree(vectors["stored_id"].to_numpy(np.int64), stored)
     parts = []
     for query_id, query, bounds, floor in zip(queries["vec_id"], asked, tree.bounds(asked), queries["floor"], strict=True):
         ids, scores = tree.search(query_id, query, bounds, k, None if pd.isna(floor) else int(floor))
@@ -118,15 +118,17 @@ def to_integers(vectors: str | Column, scale: int = SCALE) -> Column:
     return F.when(usable, F.transform(vectors, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def top_k(df: DataFrame, is_query: Column, k: int, id_col: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def top_k(
+    df: DataFrame, is_query: Column, k: int, id_col: str = "vec_id", vector: str = "embedding", shard_rows: int = SHARD_ROWS, block_queries: int = BLOCK_QUERIES
+) -> DataFrame:
     """The ``k`` best other rows for each row that ``is_query`` names: query_id, rank, vec_id, score."""
     numbers = df.select(F.col(id_col).cast("long").alias("vec_id"), to_integers(vector).alias("vector"), is_query.alias("asked"))
     numbers = cut_lineage(numbers.where("vec_id IS NOT NULL AND vector IS NOT NULL"))
     rows, asked = numbers.agg(F.count("*"), F.count_if("asked")).first()
-    shards, blocks = max(1, -(-rows // SHARD_ROWS)), max(1, -(-asked // BLOCK_QUERIES))
+    shards, blocks = max(1, -(-rows // shard_rows)), max(1, -(-asked // block_queries))
     spread = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
 
-    stored = numbers.select("vec_id", "vector", spread(shards, 0).alias("shard"))
+    stored = numbers.select(F.col("vec_id").alias("stored_id"), F.col("vector").alias("stored"), spread(shards, 0).alias("shard"))
     queries = numbers.where("asked").select("vec_id", "vector", spread(blocks, 1).alias("block"))
     stored = stored.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     home = F.pmod(F.col("block"), F.lit(shards))
