@@ -20,8 +20,8 @@ SHARDS = 64
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every text, decode the ids again, and give a digest of both."""
     path = tokens.vocabulary_path(VOCABULARY)
-    docs = tokens.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), path)
-    return tokens.decode(docs, path).select(
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", tokens.round_trip_column("text", path).alias("_both"))
+    return docs.select("doc_id", "_both.*").select(
         "doc_id",
         tokens.token_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -30,7 +30,7 @@ PRETOKEN = regex.compile(
 )
 #: White space next to a blank, or a blank at either end: here a blank need not begin a token.
 LOOSE_BLANK = re.compile(r"\s | \s|^ | $")
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
 CACHED_CHUNKS = 400_000
 DEAD, WORD_END = -2, -1
 
@@ -62,17 +62,19 @@ class BpeCodec:
 
         self.byte_ids = np.array([vocab[c] for c in letters], dtype=np.int64)
         self.merges: list[tuple[int, int, int]] = []
-        self.rank_of: dict[int, int] = {}
+        #: For each token, the ranks of its merges with a token to its left or right.
+        self.rank_with_left: dict[int, dict[int, int]] = {}
+        self.rank_with_right: dict[int, dict[int, int]] = {}
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
             a, b = vocab[left], vocab[right]
             self.merges.append((a, b, vocab[left + right]))
-            self.rank_of[a << 32 | b] = rank
+            self.rank_with_left.setdefault(b, {})[a] = rank
+            self.rank_with_right.setdefault(a, {})[b] = rank
         self.byte_pair_rank = np.full((256, 256), -1, dtype=np.int64)
-        for first in range(256):
-            for second in range(256):
-                pair = int(self.byte_ids[first]) << 32 | int(self.byte_ids[second])
-                self.byte_pair_rank[first, second] = self.rank_of.get(pair, -1)
+        for first, a in enumerate(self.byte_ids.tolist()):
+            for second, b in enumerate(self.byte_ids.tolist()):
+                self.byte_pair_rank[first, second] = self.rank_with_right.get(a, {}).get(b, -1)
         self._chunk_ids: dict[str, bytes] = {}
         self._word_ids: dict[str, bytes] = {}
 
@@ -103,10 +105,10 @@ class BpeCodec:
         at = symbols.tolist()
         after = list(range(1, len(at) + 1))
         before = list(range(-1, len(at) - 1))
-        rank_of, merges = self.rank_of, self.merges
         while heap:
             rank = heapq.heappop(heap)
-            left, right, merged = merges[rank]
+            left, right, merged = self.merges[rank]
+            with_left, with_right = self.rank_with_left.get(merged), self.rank_with_right.get(merged)
             for p in sorted(positions.pop(rank)):
                 q = after[p]
                 if at[p] != left or at[q] != right:
@@ -114,16 +116,17 @@ class BpeCodec:
                 at[p], at[q] = merged, DEAD
                 q = after[p] = after[q]
                 before[q] = p
-                o = before[p]
-                for start, a, b in ((o, at[o], merged), (p, merged, at[q])):
-                    if a >= 0 and b >= 0:
-                        found = rank_of.get(a << 32 | b)
-                        if found is not None:
-                            if found in positions:
-                                positions[found].append(start)
-                            else:
-                                positions[found] = [start]
-                                heapq.heappush(heap, found)
+                created = []
+                if with_left and (found := with_left.get(at[before[p]])) is not None:
+                    created.append((found, before[p]))
+                if with_right and (found := with_right.get(at[q])) is not None:
+                    created.append((found, p))
+                for found, start in created:
+                    if found in positions:
+                        positions[found].append(start)
+                    else:
+                        positions[found] = [start]
+                        heapq.heappush(heap, found)
         ids = np.array(at, dtype=np.int64)
         ids = ids[ids != DEAD]
         stops = np.flatnonzero(ids == WORD_END)
@@ -222,6 +225,19 @@ def decode_column(ids: str | Column, path: str) -> Column:
     return decode(ids)
 
 
+def round_trip_column(text: str | Column, path: str) -> Column:
+    """Struct of a text's packed ``ids`` and the text ``decoded`` from them, made in one Python worker."""
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = codec(path)
+        for texts in batches:
+            ids = list(bpe.encode(texts))
+            yield pd.DataFrame({"ids": ids, "decoded": [bpe.decode(p) for p in ids]}, dtype=object)
+
+    return both(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+
+
 def encode(df: DataFrame, path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the packed ids of each text."""
     return df.withColumn(ids, encode_column(text, path))
