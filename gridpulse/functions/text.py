@@ -86,7 +86,9 @@ def road_name(c: Column) -> Column:
 def core_address(c: Column) -> Column:
     """Road plus its number; else the first lot number; else the first word."""
     road = road_name(c)
-    number = empty_to_null(F.regexp_extract(c, ROAD_PATTERN + r"\s*([0-9]+(?:-[0-9]+)?)", 2))
+    # The number is looked for behind the road name, which may itself hold one.
+    behind = F.substring(c, F.length(road) + 1, F.length(c))
+    number = empty_to_null(F.regexp_extract(behind, r"^\s*([0-9]+(?:-[0-9]+)?)", 1))
     lot = empty_to_null(F.regexp_extract(c, LOT_PATTERN, 1))
     first = empty_to_null(first_word(c))
     road_core = F.when(number.isNotNull(), F.concat_ws(" ", road, number)).otherwise(road)

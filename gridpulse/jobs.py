@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from .operators import geocode, publish as pub
 from .operators.joins import broadcast_bounded
 from .operators.selection import active_cells, keep_selected, selection_report, simple_active_cells
-from .plans import air, build, calendar, contracts, hashing, reports, risk, spatial
+from .plans import air, build, calendar, contracts, hashing, hotspots, places, publishing, reports, risk, spatial
 from .plans.prepare import Prepared, prepare
 from .session import cut_lineage, scratch_path
-from .sources.tables import tables
+from .sources.tables import read_table, tables
 from .streaming import demand as stream_demand
 
 YEAR = 2025
@@ -227,20 +227,28 @@ def ordered_fallback_geocode(spark: SparkSession, d: str) -> DataFrame:
     return geocode.fallback_match(places, t.place_gazetteer, "place_text")
 
 
+def place_address_split(spark: SparkSession, d: str) -> DataFrame:
+    """Places of the second ticket system without prefix and tail, split into address and building."""
+    return places.split_places(read_table(spark, d, "office_exports"))
+
+
+def district_lookup_requests(spark: SparkSession, d: str) -> DataFrame:
+    """Search texts for tickets without coordinates, the district first unless the place names it."""
+    return places.lookup_requests(tables(spark, d).enforcement_events)
+
+
 def geocode_tier_report(spark: SparkSession, d: str) -> DataFrame:
     """Places and tickets resolved at each lookup tier per region."""
     t = tables(spark, d)
     tk = contracts.tickets(t.enforcement_events).filter(F.col("raw_place_text").isNotNull())
-    matched = geocode.fallback_match(
-        tk.select("region_code", F.col("raw_place_text").alias("place_text")), t.place_gazetteer, "place_text"
-    )
-    j = tk.select("region_code", "event_id", F.col("raw_place_text").alias("place_text")).join(
-        matched, ["region_code", "place_text"], "left"
-    ).withColumn("tier", F.coalesce("tier", F.lit(0)))
-    per = j.groupBy("region_code", "tier").agg(
-        F.countDistinct("place_text").alias("places"), F.count(F.lit(1)).alias("tickets")
+    # One row per place, with its tickets counted, before anything is joined.
+    per_place = cut_lineage(
+        tk.groupBy("region_code", F.col("raw_place_text").alias("place_text")).agg(F.count(F.lit(1)).alias("_tickets"))
     )
-    totals = j.groupBy("region_code").agg(F.count(F.lit(1)).alias("_all"))
+    matched = geocode.fallback_match(per_place.select("region_code", "place_text"), t.place_gazetteer, "place_text")
+    j = per_place.join(matched, ["region_code", "place_text"], "left").withColumn("tier", F.coalesce("tier", F.lit(0)))
+    per = j.groupBy("region_code", "tier").agg(F.count(F.lit(1)).alias("places"), F.sum("_tickets").alias("tickets"))
+    totals = per_place.groupBy("region_code").agg(F.sum("_tickets").alias("_all"))
     return per.join(broadcast_bounded(totals), "region_code").select(
         "region_code",
         F.col("tier").cast("int"),
@@ -447,6 +455,19 @@ def log_demand_risk_index(spark: SparkSession, d: str) -> DataFrame:
     return risk.log_demand_risk(prepare(t), t.air_readings, t.air_stations, YEAR)
 
 
+def risk_hotspots(spark: SparkSession, d: str) -> DataFrame:
+    """The ten cells with the highest mean score per region and month, with the component behind each."""
+    return hotspots.risk_hotspots(regional_risk_index(spark, d))
+
+
+def station_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Reporting stations per region, month and hour, and the farthest way from a scored cell to one."""
+    t = tables(spark, d)
+    p = _prepared_narrow(spark, d)
+    air_rows = cut_lineage(contracts.air_contract(t.air_readings, t.air_stations, YEAR))
+    return hotspots.station_coverage(air_rows, p.centres.join(_kept(p), ["region_code", "grid_code"], "left_semi"))
+
+
 def policy_zones(spark: SparkSession, d: str) -> DataFrame:
     """Red and Green policy cells from demand pressure and idle supply."""
     t = tables(spark, d)
@@ -539,25 +560,36 @@ def _new_run() -> str:
     return pub.run_id(DEFAULT_REGION, YEAR, SOURCE_VERSION, RUN_TIME)
 
 
+def _state(spark: SparkSession, d: str, publish: bool) -> pub.State:
+    """State folder that holds the run history, after publishing a new run or rolling back."""
+    t = tables(spark, d)
+    path = scratch_path(spark, "published")
+    pub.init_state(path, t.pipeline_runs, t.active_versions)
+    if publish:
+        publishing.publish_known_cells(spark, t, path, DEFAULT_REGION, YEAR, _new_run(), SOURCE_VERSION, RUN_TIME)
+    else:
+        pub.rollback(path, spark, DEFAULT_REGION, YEAR, RUN_TIME)
+    return pub.State(spark, path)
+
+
 def publish_run(spark: SparkSession, d: str) -> DataFrame:
     """Pointer table after publishing a new run for the default region and year."""
-    t = tables(spark, d)
-    return pub.publish_pointer(t.active_versions, DEFAULT_REGION, YEAR, _new_run(), RUN_TIME)
+    return _state(spark, d, publish=True).table("pointers")
 
 
 def publish_run_statuses(spark: SparkSession, d: str) -> DataFrame:
     """Run history after publishing: new run active, former active validated."""
-    t = tables(spark, d)
-    report = '{"region_code": "%s", "passed": true}' % DEFAULT_REGION
-    return pub.publish_statuses(
-        t.pipeline_runs, t.active_versions, DEFAULT_REGION, YEAR, _new_run(), RUN_TIME, SOURCE_VERSION, "0" * 64, report
-    ).select(*pub.RUN_COLUMNS)
+    return _state(spark, d, publish=True).table("runs").select(*pub.RUN_COLUMNS)
 
 
 def rollback_active_run(spark: SparkSession, d: str) -> DataFrame:
     """Pointer table after rolling the default region and year back to its previous run."""
-    t = tables(spark, d)
-    return pub.rollback_pointer(t.active_versions, DEFAULT_REGION, YEAR, RUN_TIME)
+    return _state(spark, d, publish=False).table("pointers")
+
+
+def publish_rollback_cycle(spark: SparkSession, d: str) -> DataFrame:
+    """Cells and facts after publishing, rolling back and publishing again for all regions."""
+    return publishing.publish_rollback_cycle(spark, tables(spark, d), scratch_path(spark, "published"), YEAR, RUN_TIME)
 
 
 def quality_gate(spark: SparkSession, d: str) -> DataFrame:
@@ -565,10 +597,12 @@ def quality_gate(spark: SparkSession, d: str) -> DataFrame:
     return build.gate_rules(spark, tables(spark, d), DEFAULT_REGION, YEAR)
 
 
-def risk_build_run(spark: SparkSession, d: str) -> DataFrame:
-    """Build of the default region. The run history holds full-size runs, so
-    the row-count rule is reported as a warning (a deliberate re-selection),
-    while every other gate rule still rejects the run."""
+def risk_build_run(spark: SparkSession, d: str, allow_row_delta: bool = False) -> DataFrame:
+    """Build, gate and write a run of the default region.
+
+    ``allow_row_delta`` turns the row-count rule into a warning, for a
+    deliberate re-selection; every other gate rule always rejects the run.
+    """
     rows, _ = build.build_run(
         spark,
         tables(spark, d),
@@ -577,7 +611,7 @@ def risk_build_run(spark: SparkSession, d: str) -> DataFrame:
         SOURCE_VERSION,
         scratch_path(spark, "runs"),
         RUN_TIME,
-        allow_row_delta=True,
+        allow_row_delta=allow_row_delta,
     )
     return rows
 

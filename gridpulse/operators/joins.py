@@ -1,41 +1,17 @@
 """Join helpers: when a join side may be shipped whole to every task.
 
-Three kinds of small sides occur:
-
-* sides bounded by construction, whatever the input volume: one row per
-  region, per region and month, per region, month and hour, or fixed
-  tables (holidays, run history). ``broadcast_bounded`` hints them.
-* raw input tables that are usually small but grow with the data (air
-  stations, a caller's override table). ``broadcast_if_small`` counts them
-  (a cheap scan) and hints only below a row bound.
-* sides derived from large inputs (per station means, per cell rows). They
-  get no hint: with adaptive execution on, Spark measures their shuffle
-  output at run time and broadcasts only below
-  ``spark.sql.adaptive.autoBroadcastJoinThreshold``, otherwise it keeps the
-  shuffle join. Counting them up front would compute them twice.
+Sides bounded by construction, whatever the input volume, are hinted: one row
+per region, per region and month, per region, month and hour, or fixed tables
+(holidays, run history). All others get no hint: adaptive execution measures
+their shuffle output and broadcasts only what is small.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a raw input table that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
 def broadcast_bounded(df: DataFrame) -> DataFrame:
     """Broadcast hint for a side whose row count is bounded by construction
     (regions x months x hours at most, or a fixed table)."""
     return F.broadcast(df)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a raw input table only when its measured row count
-    is within ``max_rows``; otherwise the join shuffles."""
-    # Persisted and counted in full, so the join reads the cached rows.
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept

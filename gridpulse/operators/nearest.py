@@ -164,20 +164,9 @@ def nearest(
         radius *= 4.0
     if enclosure is not None and radius < _LARGEST_RADIUS and not remaining.isEmpty():
         outline = cut_lineage(outline_candidates(cands, scope, enclosure))
-        # Far points: every wider radius over the outline in one job; each
-        # point keeps the answer of the smallest radius that settles it.
-        wide = []
-        r = radius
-        while r < _LARGEST_RADIUS:
-            r *= 16.0
-            wide.append(_best_within(remaining, outline, scope, r).withColumn("_r", F.lit(r)))
-        tried = wide[0]
-        for w in wide[1:]:
-            tried = tried.unionByName(w)
-        first = tried.filter(F.col("_dist") <= F.col("_r")).groupBy(*scope, "_plat", "_plng").agg(
-            F.min_by(F.struct("_nid", "_dist"), F.col("_r")).alias("_w")
-        )
-        settled.append(first.select(*scope, "_plat", "_plng", F.col("_w._nid").alias("_nid"), F.col("_w._dist").alias("_dist")))
+        # Far points are few and meet the whole outline at the widest radius, once.
+        far = _best_within(remaining, outline, scope, _LARGEST_RADIUS)
+        settled.append(far.filter(F.col("_dist").isNotNull()))
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.impute import group_means, join_means, limited_interpolation, tiered_fill
-from ..operators.joins import broadcast_if_small
 from . import contracts
 
 ANALYSIS_YEAR = contracts.ANALYSIS_YEAR
@@ -20,7 +19,7 @@ def parsed_readings(readings: DataFrame, midnight: str = "next_day") -> DataFram
 def interpolated(readings: DataFrame, limit: int = 2) -> DataFrame:
     r = parsed_readings(readings)
     # The label breaks ties of two labels naming the same hour, so positions are total.
-    return limited_interpolation(r, ["station_code"], ["measured_at", "measured_text"], ["no2", "co"], limit)
+    return limited_interpolation(r, ["station_code"], ["measured_at", "measured_text", "source_file"], ["no2", "co"], limit)
 
 
 def air_limited_interpolation(readings: DataFrame, limit: int = 2) -> DataFrame:
@@ -110,7 +109,7 @@ def road_side_correction_station(
     r = contracts.with_station(parsed_readings(readings), stations)
     if reference_stations is None:
         reference_stations = stations.filter(F.col("station_kind") == "road").select("station_code")
-    ref_rows = r.join(broadcast_if_small(reference_stations.select("station_code").distinct()), "station_code", "left_semi")
+    ref_rows = r.join(reference_stations.select("station_code").distinct(), "station_code", "left_semi")
     ref = group_means(ref_rows, ["region_code", "analysis_month", "hour_of_day"], ["no2", "co"], "_ref")
     own = group_means(r, ["station_code", "analysis_month", "hour_of_day"], ["no2", "co"], "_own")
     j = join_means(join_means(r, ref, ["region_code", "analysis_month", "hour_of_day"]), own, ["station_code", "analysis_month", "hour_of_day"])

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from ..functions import text, timeparse
 from ..functions.geometry import ring_geometry
-from ..operators.joins import broadcast_bounded, broadcast_if_small
+from ..operators.joins import broadcast_bounded
+from ..operators.sequence import sequence_numbers
 
 SUCCESS = "성공"  # geocoded
 FAILURE = "실패"  # not geocoded
@@ -181,11 +182,11 @@ def cell_contract(polygons: DataFrame, boxes: DataFrame | None = None) -> DataFr
             F.col("center_lat").between(F.col("_b_min_lat"), F.col("_b_max_lat"))
             & F.col("center_lng").between(F.col("_b_min_lng"), F.col("_b_max_lng"))
         )
-    w = Window.partitionBy("region_code").orderBy("grid_code")
-    return g.select(
+    numbered = sequence_numbers(g, ["region_code"], [F.col("grid_code").asc()], name="grid_id")
+    return numbered.select(
         "region_code",
         "grid_code",
-        F.row_number().over(w).cast("long").alias("grid_id"),
+        F.col("grid_id").cast("long").alias("grid_id"),
         "center_lat",
         "center_lng",
         "min_lat",
@@ -198,25 +199,27 @@ def cell_contract(polygons: DataFrame, boxes: DataFrame | None = None) -> DataFr
 
 
 # ------------------------------------------------------------------------- air
-READING_VALUES = ("pm10", "pm25", "o3", "no2", "co", "so2", "source_file")
+READING_KEY = ["station_code", "source_file", "measured_text"]
+READING_VALUES = ("pm10", "pm25", "o3", "no2", "co", "so2")
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
-    """One row per (station_code, measured_text).
+    """One row per station, report file and label.
 
-    Exact repeats collapse to one row. Copies of one reading that disagree
+    A short label has no year of its own, so the file belongs to the key:
+    equal labels in the files of two years are two readings. Exact repeats collapse to one row. Copies of one reading that disagree
     are resolved to a single row deterministically: the copy with the most
     non-null pollutant values, then the larger values in column order.
     """
-    filled = sum((F.col(c).isNotNull().cast("int") for c in READING_VALUES[:-1]), F.lit(0))
+    filled = sum((F.col(c).isNotNull().cast("int") for c in READING_VALUES), F.lit(0))
     best = F.max(F.struct(filled.alias("_filled"), *[F.col(c) for c in READING_VALUES])).alias("_r")
-    return readings.groupBy("station_code", "measured_text").agg(best).select(
-        "station_code", "measured_text", *[F.col(f"_r.{c}").alias(c) for c in READING_VALUES]
+    return readings.groupBy(*READING_KEY).agg(best).select(
+        *READING_KEY, *[F.col(f"_r.{c}").alias(c) for c in READING_VALUES]
     )
 
 
 def air_readings(readings: DataFrame, midnight: str = "next_day") -> DataFrame:
-    """Distinct readings (one per station and label) with parsed hour labels."""
+    """Distinct readings (one per station, file and label) with parsed hour labels."""
     r = distinct_readings(readings)
     ts = timeparse.parse_air_label(F.col("measured_text"), F.col("source_file"), midnight)
     return r.withColumn("measured_at", ts).select(
@@ -229,20 +232,18 @@ def air_readings(readings: DataFrame, midnight: str = "next_day") -> DataFrame:
 
 def air_time_labels(readings: DataFrame, midnight: str = "next_day") -> DataFrame:
     return air_readings(readings, midnight).select(
-        "station_code", "measured_text", "measured_at", "analysis_year", "analysis_month", "hour_of_day"
+        *READING_KEY, "measured_at", "analysis_year", "analysis_month", "hour_of_day"
     )
 
 
 def with_station(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    s = broadcast_if_small(
-        stations.select(
-            "station_code",
-            "station_name",
-            "region_code",
-            "station_kind",
-            F.col("lat").alias("station_lat"),
-            F.col("lng").alias("station_lng"),
-        )
+    s = stations.select(
+        "station_code",
+        "station_name",
+        "region_code",
+        "station_kind",
+        F.col("lat").alias("station_lat"),
+        F.col("lng").alias("station_lng"),
     )
     return readings.join(s, "station_code", "left")
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text
-from ..operators.joins import broadcast_if_small
 
 
 def apply_overrides(tickets: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -23,13 +22,12 @@ def apply_overrides(tickets: DataFrame, overrides: DataFrame) -> DataFrame:
     key = text.collapse_blanks(F.col("raw_place_text"))
     need = F.col("lat").isNull() | F.col("lng").isNull()
     t = tickets.withColumn("_key", F.when(need, key))
-    j = t.join(
-        broadcast_if_small(o.withColumnRenamed("place_text", "_key")), ["region_code", "_key"], "left"
-    )
+    j = t.where(F.col("_key").isNotNull()).join(o.withColumnRenamed("place_text", "_key"), ["region_code", "_key"], "left")
     hit = F.col("_o").isNotNull()
-    return j.select(
+    untouched = t.where(F.col("_key").isNull()).select("event_id", "lat", "lng", F.lit(False).alias("overridden"))
+    return untouched.union(j.select(
         "event_id",
         F.when(hit, F.col("_o.lat")).otherwise(F.col("lat")).alias("lat"),
         F.when(hit, F.col("_o.lng")).otherwise(F.col("lng")).alias("lng"),
         hit.alias("overridden"),
-    )
+    ))

@@ -49,5 +49,6 @@ def prepare(
     centres = cells.select("region_code", "grid_code", "center_lat", "center_lng")
     if "grid_code" not in ap.columns:
         ap = ap.withColumn("grid_code", spatial.F.lit(None).cast("string"))
-    tk_s, ap_s, st_s = spatial.snap_frames(centres, tk, ap, st)
+    # Read three times: for the search, the rows it settles, and the rest.
+    tk_s, ap_s, st_s = spatial.snap_frames(centres, cut_lineage(tk), cut_lineage(ap), st)
     return Prepared(tk_s, ap_s, st_s, cells)

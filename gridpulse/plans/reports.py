@@ -54,19 +54,14 @@ def missing_value_counts(named_tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def duplicate_keys(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
     """Keys on more than one row, extra rows, and keys whose rows differ."""
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    variants = df.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_variants"))
-    k = per_key.join(
-        variants.select(*[F.col(c).alias(f"_v_{c}") for c in keys], "_variants"),
-        [per_key[c].eqNullSafe(F.col(f"_v_{c}")) for c in keys],
-        "left",
-    )
+    row = F.struct(*df.columns)
+    k = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), (~F.min(row).eqNullSafe(F.max(row))).alias("_differ"))
     return k.agg(
         F.lit(name).alias("table_name"),
         F.sum("_rows").cast("long").alias("row_count"),
         F.count_if(F.col("_rows") > 1).cast("long").alias("duplicate_keys"),
         (F.sum("_rows") - F.count(F.lit(1))).cast("long").alias("extra_rows"),
-        F.count_if(F.col("_variants") > 1).cast("long").alias("conflicting_keys"),
+        F.count_if("_differ").cast("long").alias("conflicting_keys"),
     )
 
 

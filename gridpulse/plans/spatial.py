@@ -47,16 +47,14 @@ def attach_cells(df: DataFrame, found: DataFrame, radius: float = SNAP_RADIUS_DE
     A row with a grid_code keeps it (distance null). Otherwise the nearest
     centre of its region is taken when within ``radius`` (inclusive); the
     distance is reported either way. Missing coordinates give nulls. All other
-    columns are kept.
+    columns are kept. Only rows that a search can have settled are joined: the
+    others would all meet on the key of a missing position.
     """
-    keyed = df.withColumn("_given", F.col("grid_code")).drop("grid_code").join(
-        found, ["region_code", "lat", "lng"], "left"
-    )
-    searched = F.col("_given").isNull()
-    return keyed.withColumn(
-        "grid_code",
-        F.when(~searched, F.col("_given")).when(F.col("distance") <= radius, F.col("nearest_grid")),
-    ).withColumn("distance", F.when(searched, F.col("distance"))).drop("_given", "nearest_grid")
+    searched = F.col("grid_code").isNull() & F.col("region_code").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull()
+    near = F.when(F.col("distance") <= radius, F.col("nearest_grid")).alias("grid_code")
+    kept = [c for c in df.columns if c != "grid_code"]
+    matched = df.where(searched).drop("grid_code").join(found, ["region_code", "lat", "lng"], "left").select(*kept, near, "distance")
+    return matched.union(df.where(~searched).select(*kept, "grid_code", F.lit(None).cast("double").alias("distance")))
 
 
 def snap_frames(centres: DataFrame, *frames: DataFrame, radius: float = SNAP_RADIUS_DEG) -> list[DataFrame]:
@@ -113,14 +111,6 @@ def snap_to_grid(tickets: DataFrame, apartments: DataFrame, centres: DataFrame)
     return snap_rows(rows, centres).select("source", "id", "region_code", "grid_code", "distance")
 
 
-def snapped_sources(
-    tickets: DataFrame, apartments: DataFrame, stations: DataFrame, centres: DataFrame
-) -> DataFrame:
-    """Tickets, apartments and stations with their cells, in one snap pass."""
-    rows = ticket_rows(tickets).unionByName(apartment_rows(apartments)).unionByName(station_rows(stations))
-    return snap_rows(rows, centres)
-
-
 def nearest_cell_unbounded(apartments: DataFrame, centres: DataFrame) -> DataFrame:
     pts = apartments.filter(
         F.col("region_code").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull()

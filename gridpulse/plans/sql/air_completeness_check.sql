@@ -2,11 +2,11 @@
 WITH r AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY station_code, measured_text
+      PARTITION BY station_code, source_file, measured_text
       ORDER BY (pm10 IS NOT NULL)::INT + (pm25 IS NOT NULL)::INT + (o3 IS NOT NULL)::INT
              + (no2 IS NOT NULL)::INT + (co IS NOT NULL)::INT + (so2 IS NOT NULL)::INT DESC,
                pm10 DESC NULLS LAST, pm25 DESC NULLS LAST, o3 DESC NULLS LAST, no2 DESC NULLS LAST,
-               co DESC NULLS LAST, so2 DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+               co DESC NULLS LAST, so2 DESC NULLS LAST) AS rn
     FROM air_readings) WHERE rn = 1
 ),
 lbl AS (

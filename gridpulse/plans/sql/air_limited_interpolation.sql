@@ -3,15 +3,15 @@
 WITH r AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY station_code, measured_text
+      PARTITION BY station_code, source_file, measured_text
       ORDER BY (pm10 IS NOT NULL)::INT + (pm25 IS NOT NULL)::INT + (o3 IS NOT NULL)::INT
              + (no2 IS NOT NULL)::INT + (co IS NOT NULL)::INT + (so2 IS NOT NULL)::INT DESC,
                pm10 DESC NULLS LAST, pm25 DESC NULLS LAST, o3 DESC NULLS LAST, no2 DESC NULLS LAST,
-               co DESC NULLS LAST, so2 DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+               co DESC NULLS LAST, so2 DESC NULLS LAST) AS rn
     FROM air_readings) WHERE rn = 1
 ),
 t AS (
-  SELECT station_code, measured_text, no2, co,
+  SELECT station_code, measured_text, source_file, no2, co,
     CASE WHEN regexp_matches(measured_text, '^\d{4}-\d{2}-\d{2} \d{2}:00$')
            THEN try_strptime(substr(measured_text, 1, 10), '%Y-%m-%d')
                 + to_hours(CAST(substr(measured_text, 12, 2) AS INTEGER))
@@ -27,7 +27,7 @@ t AS (
 ),
 s AS (
   SELECT station_code, measured_at, no2, co,
-         row_number() OVER (PARTITION BY station_code ORDER BY measured_at, measured_text) AS i
+         row_number() OVER (PARTITION BY station_code ORDER BY measured_at, measured_text, source_file) AS i
   FROM t WHERE measured_at IS NOT NULL AND hh BETWEEN 1 AND 24
 ),
 w AS (

@@ -2,14 +2,14 @@
 WITH r AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY station_code, measured_text
+      PARTITION BY station_code, source_file, measured_text
       ORDER BY (pm10 IS NOT NULL)::INT + (pm25 IS NOT NULL)::INT + (o3 IS NOT NULL)::INT
              + (no2 IS NOT NULL)::INT + (co IS NOT NULL)::INT + (so2 IS NOT NULL)::INT DESC,
                pm10 DESC NULLS LAST, pm25 DESC NULLS LAST, o3 DESC NULLS LAST, no2 DESC NULLS LAST,
-               co DESC NULLS LAST, so2 DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+               co DESC NULLS LAST, so2 DESC NULLS LAST) AS rn
     FROM air_readings) WHERE rn = 1
 ), p AS (
-  SELECT station_code, measured_text,
+  SELECT station_code, source_file, measured_text,
     CASE WHEN regexp_matches(measured_text, '^\d{4}-\d{2}-\d{2} \d{2}:00$')
            THEN try_strptime(substr(measured_text, 1, 10), '%Y-%m-%d')
          WHEN regexp_matches(measured_text, '^\d{2}-\d{2}-\d{2}$')
@@ -21,11 +21,11 @@ WITH r AS (
     END AS hh
   FROM r
 ), t AS (
-  SELECT station_code, measured_text,
+  SELECT station_code, source_file, measured_text,
          CASE WHEN hh BETWEEN 1 AND 24 THEN day + to_hours(hh) END AS measured_at
   FROM p
 )
-SELECT station_code, measured_text, measured_at,
+SELECT station_code, source_file, measured_text, measured_at,
        CAST(year(measured_at) AS INTEGER) AS analysis_year,
        CAST(month(measured_at) AS INTEGER) AS analysis_month,
        CAST(hour(measured_at) AS INTEGER) AS hour_of_day

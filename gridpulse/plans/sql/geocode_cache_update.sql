@@ -27,7 +27,7 @@ tkeys AS (
 pl AS (SELECT DISTINCT region_code, place_text FROM tkeys WHERE place_text IS NOT NULL),
 v AS (SELECT region_code, place_text, nullif(regexp_replace(regexp_replace(place_text, '\s+', ' ', 'g'), '^\s+|\s+$', '', 'g'), '') AS v1 FROM pl),
 v2 AS (SELECT *, nullif(regexp_replace(regexp_replace(regexp_replace(v1, '\([^)]*\)', '', 'g'), '(?:(?:^|\s+)(?:앞|인근|건너편|부근|옆|사거리|입구|맞은편))+\s*$', ''), '^\s+|\s+$', '', 'g'), '') AS v2 FROM v),
-v3 AS (SELECT *, CASE WHEN v2 IS NULL THEN NULL ELSE coalesce(CASE WHEN nullif(regexp_extract(v2, '^([가-힣0-9]+(?:로|길|번길))\s*([0-9]+(?:-[0-9]+)?)', 2), '') IS NOT NULL THEN nullif(regexp_extract(v2, '^([가-힣0-9]+(?:로|길|번길))', 1), '') || ' ' || nullif(regexp_extract(v2, '^([가-힣0-9]+(?:로|길|번길))\s*([0-9]+(?:-[0-9]+)?)', 2), '') ELSE nullif(regexp_extract(v2, '^([가-힣0-9]+(?:로|길|번길))', 1), '') END, nullif(regexp_extract(v2, '([0-9]+-[0-9]+)', 1), ''), nullif(string_split_regex(regexp_replace(v2, '^\s+|\s+$', '', 'g'), '\s+')[1], '')) END AS v3,
+v3 AS (SELECT *, CASE WHEN v2 IS NULL THEN NULL ELSE coalesce(CASE WHEN nullif(regexp_extract(substr(v2, length(regexp_extract(v2, '^([가-힣0-9]+(?:로|길|번길))', 1)) + 1), '^\s*([0-9]+(?:-[0-9]+)?)', 1), '') IS NOT NULL THEN nullif(regexp_extract(v2, '^([가-힣0-9]+(?:로|길|번길))', 1), '') || ' ' || nullif(regexp_extract(substr(v2, length(regexp_extract(v2, '^([가-힣0-9]+(?:로|길|번길))', 1)) + 1), '^\s*([0-9]+(?:-[0-9]+)?)', 1), '') ELSE nullif(regexp_extract(v2, '^([가-힣0-9]+(?:로|길|번길))', 1), '') END, nullif(regexp_extract(v2, '([0-9]+-[0-9]+)', 1), ''), nullif(string_split_regex(regexp_replace(v2, '^\s+|\s+$', '', 'g'), '\s+')[1], '')) END AS v3,
         CASE WHEN length(string_split_regex(regexp_replace(v2, '^\s+|\s+$', '', 'g'), '\s+')[1]) >= 2 THEN string_split_regex(regexp_replace(v2, '^\s+|\s+$', '', 'g'), '\s+')[1] END AS v4
        FROM v2),
 cand AS (

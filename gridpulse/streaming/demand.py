@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,8 +28,10 @@ def latest_snapshot(spark: SparkSession, counts_dir: str, before: int | None = N
     """The running counts written by the last batch (before ``before``)."""
     try:
         snaps = spark.read.parquet(counts_dir)
-    except Exception:  # nothing written yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # nothing written yet
     if before is not None:
         snaps = snaps.filter(F.col("batch_id") < before)
     top = snaps.agg(F.max("batch_id").alias("b")).first()["b"]
