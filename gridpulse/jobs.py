@@ -261,7 +261,9 @@ def geocode_tier_report(spark: SparkSession, d: str) -> DataFrame:
 def geocode_missing_coordinates(spark: SparkSession, d: str) -> DataFrame:
     """Missing ticket and apartment coordinates filled from the cache, then the lookup."""
     t = tables(spark, d)
-    tk, ap, _ = build.fill_coordinates(t, contracts.tickets(t.enforcement_events), contracts.apartments(t.apartment_complexes))
+    tk, ap, resolved = build.fill_coordinates(t, contracts.tickets(t.enforcement_events), contracts.apartments(t.apartment_complexes))
+    # The input cache is left as it is; new results go to a cache of this run.
+    geocode.append_cache(geocode.new_cache_entries(resolved, RUN_TIME), scratch_path(spark, "geocode_cache"))
     return tk.select(
         F.lit("enforcement").alias("source"), F.col("event_id").cast("string").alias("id"), "region_code", "lat", "lng", "filled_by"
     ).unionByName(ap.select(F.lit("apartment").alias("source"), F.col("kapt_code").alias("id"), "region_code", "lat", "lng", "filled_by"))
@@ -444,8 +446,10 @@ def duplicate_key_check(spark: SparkSession, d: str) -> DataFrame:
 
 # ------------------------------------------------------------------------ risk
 def regional_risk_index(spark: SparkSession, d: str) -> DataFrame:
-    """The 24-hour risk index per region, month, active cell and hour."""
+    """The 24-hour risk index per region, month, active cell and hour; fails
+    when a ticket names a cell that its region does not have."""
     t = tables(spark, d)
+    reports.raise_on_violations(reports.referential_violations(t.enforcement_events, t.grid_polygons))
     return risk.regional_risk_from_tables(prepare(t), t, YEAR)
 
 
@@ -597,11 +601,12 @@ def quality_gate(spark: SparkSession, d: str) -> DataFrame:
     return build.gate_rules(spark, tables(spark, d), DEFAULT_REGION, YEAR)
 
 
-def risk_build_run(spark: SparkSession, d: str, allow_row_delta: bool = False) -> DataFrame:
+def risk_build_run(spark: SparkSession, d: str, allow_row_delta: bool = False, allow_missing_hours: bool = False) -> DataFrame:
     """Build, gate and write a run of the default region.
 
     ``allow_row_delta`` turns the row-count rule into a warning, for a
     deliberate re-selection; every other gate rule always rejects the run.
+    ``allow_missing_hours`` accepts stations that lack hours of the day.
     """
     rows, _ = build.build_run(
         spark,
@@ -612,6 +617,8 @@ def risk_build_run(spark: SparkSession, d: str, allow_row_delta: bool = False) -
         scratch_path(spark, "runs"),
         RUN_TIME,
         allow_row_delta=allow_row_delta,
+        allow_missing_hours=allow_missing_hours,
+        cache_path=scratch_path(spark, "geocode_cache"),
     )
     return rows
 

@@ -120,6 +120,18 @@ def road_side_correction_station(
     return j.select("station_code", "measured_at", *[(F.col(c) * weight(c)).alias(c) for c in ("no2", "co")])
 
 
+class MissingHoursError(ValueError):
+    pass
+
+
+def require_complete_hours(contract: DataFrame) -> None:
+    """Fail when a station lacks an hour of the day in a month it reports in."""
+    gaps = air_completeness(contract).where(~F.col("complete")).orderBy("station_code", "analysis_month").limit(5).collect()
+    if gaps:
+        found = ", ".join(f"station {r['station_code']} month {r['analysis_month']} hours {r['missing']}" for r in gaps)
+        raise MissingHoursError(f"air readings lack hours: {found}")
+
+
 def air_completeness(contract: DataFrame) -> DataFrame:
     g = contract.groupBy("station_code", "analysis_month").agg(
         F.countDistinct("hour_of_day").cast("int").alias("hours"),

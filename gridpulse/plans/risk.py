@@ -170,10 +170,6 @@ RISK_COLUMNS = (
 )
 
 
-def run_ids_default(region: Column, year: int) -> Column:
-    return F.concat(region, F.lit(f"-{year}"))
-
-
 def regional_risk(
     p: Prepared,
     air_contract: DataFrame,

@@ -83,19 +83,18 @@ def read_air_reports(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     """Air report dumps: columns taken by position (0, 2, 4, ...); only rows
     whose time cell has a colon are data, so preamble and unit rows drop.
 
-    The station name is the file name up to the first '(' or '_'.
+    A report is one file, or one ``source_file=<name>`` folder of part files.
+    The station name is the report's name up to the first '(' or '_'.
     """
     width = 2 * len(REPORT_COLUMNS) - 1
     schema = ", ".join(f"_c{i} string" for i in range(width))
-    raw = (
-        spark.read.option("header", False)
-        .option("mode", "PERMISSIVE")
-        .schema(schema)
-        .csv(paths if isinstance(paths, str) else list(paths))
-        .withColumn("_file", F.col("_metadata.file_path"))
-    )
+    raw = spark.read.option("header", False).option("mode", "PERMISSIVE").schema(schema).csv(paths if isinstance(paths, str) else list(paths))
+    file_name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    # File paths come percent-encoded; a plus sign in them is a plus sign.
+    decoded = F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
+    raw = raw.withColumn("_file", F.col("source_file") if "source_file" in raw.columns else decoded)
     cols = [F.col(f"_c{2 * i}").alias(n) for i, n in enumerate(REPORT_COLUMNS)]
-    name = F.regexp_extract(F.element_at(F.split("_file", "/"), -1), r"^([^(_]*)", 1)
+    name = F.regexp_extract("_file", r"^([^(_]*)", 1)
     rows = raw.select(*cols, F.trim(name).alias("station_name"), F.col("_file").alias("source_file"))
     rows = rows.filter(F.col("measured_text").contains(":"))
     return rows.select(
@@ -118,6 +117,11 @@ class ManifestError(ValueError):
     pass
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def verify_manifest(spark: SparkSession, manifest_path: str, input_dir: str) -> DataFrame:
     """Per required input: path, expected and actual SHA-256 and status.
 
@@ -134,7 +138,7 @@ def verify_manifest(spark: SparkSession, manifest_path: str, input_dir: str) ->
     )
     names = {r["name"] for r in entries.select("name").collect()}
     missing_names = [n for n in REQUIRED_INPUTS if n not in names]
-    paths = [r["path"] for r in entries.collect()]
+    paths = [r["path"] for r in entries.collect() if _exists(spark, r["path"])]
     actual = (
         spark.read.format("binaryFile").load(paths).select(
             F.regexp_replace("path", "^file:", "").alias("_p"), F.sha2("content", 256).alias("actual")
