@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from .operators import geocode, publish as pub
 from .operators.joins import broadcast_bounded
 from .operators.selection import active_cells, keep_selected, selection_report, simple_active_cells
-from .plans import air, build, calendar, contracts, hashing, hotspots, places, publishing, reports, risk, spatial
+from .plans import air, build, calendar, contracts, hashing, hotspots, parking, place_lookup, places
+from .plans import publishing, reports, risk, spatial, what_if
 from .plans.prepare import Prepared, prepare
 from .session import cut_lineage, scratch_path
 from .sources.tables import read_table, tables
@@ -41,7 +42,7 @@ def _prepared_narrow(spark: SparkSession, d: str):
     """Prepared inputs whose snapped tickets (the columns the selection and
     demand jobs read) are written once, for jobs that read them twice."""
     p = prepare(tables(spark, d))
-    tickets = cut_lineage(p.tickets.select("event_id", "region_code", "grid_code", "enforced_at"))
+    tickets = cut_lineage(p.tickets.select("event_id", "region_code", "grid_code", "enforced_at", "loaded_at"))
     return Prepared(tickets, p.apartments, p.stations, p.cells)
 
 
@@ -237,6 +238,32 @@ def district_lookup_requests(spark: SparkSession, d: str) -> DataFrame:
     return places.lookup_requests(tables(spark, d).enforcement_events)
 
 
+def five_step_place_lookup(spark: SparkSession, d: str) -> DataFrame:
+    """Coordinates of the second ticket system's places, and the step that found each."""
+    t = tables(spark, d)
+    return place_lookup.five_steps(t.office_exports, t.place_gazetteer)
+
+
+def unresolved_place_rescue(spark: SparkSession, d: str) -> DataFrame:
+    """Another search for the places that the five steps leave without coordinates."""
+    return place_lookup.second_attempts(five_step_place_lookup(spark, d), tables(spark, d).place_gazetteer)
+
+
+def office_export_contract(spark: SparkSession, d: str) -> DataFrame:
+    """The second ticket system's working-day tickets in the form of the ticket contract."""
+    t = tables(spark, d)
+    looked_up = cut_lineage(five_step_place_lookup(spark, d))
+    rescued = place_lookup.second_attempts(looked_up, t.place_gazetteer)
+    positions = looked_up.where("step IS NOT NULL").drop("step", "tickets").union(rescued.drop("attempt"))
+    return place_lookup.export_contract(t.office_exports, t.holidays, positions)
+
+
+def apartment_coordinate_rescue(spark: SparkSession, d: str) -> DataFrame:
+    """Coordinates of every regional complex, looked up by address or name where it has none."""
+    t = tables(spark, d)
+    return place_lookup.complex_positions(t.apartment_complexes, t.address_register)
+
+
 def geocode_tier_report(spark: SparkSession, d: str) -> DataFrame:
     """Places and tickets resolved at each lookup tier per region."""
     t = tables(spark, d)
@@ -472,6 +499,33 @@ def station_coverage(spark: SparkSession, d: str) -> DataFrame:
     return hotspots.station_coverage(air_rows, p.centres.join(_kept(p), ["region_code", "grid_code"], "left_semi"))
 
 
+def _index_inputs(spark: SparkSession, d: str) -> tuple[Prepared, DataFrame]:
+    """Snapped inputs and the air contract, written once for jobs that score them several times."""
+    t = tables(spark, d)
+    reports.raise_on_violations(reports.referential_violations(t.enforcement_events, t.grid_polygons))
+    return _prepared_narrow(spark, d), cut_lineage(contracts.air_contract(t.air_readings, t.air_stations, YEAR))
+
+
+def cell_threshold_study(spark: SparkSession, d: str) -> DataFrame:
+    """What a minimum of 1 or 50 tickets per scored cell means for each region."""
+    return what_if.threshold_study(*_index_inputs(spark, d))
+
+
+def late_ticket_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """Published risk rows to replace because tickets arrived after the run was built."""
+    return what_if.late_ticket_changes(*_index_inputs(spark, d))
+
+
+def idle_parking_match(spark: SparkSession, d: str) -> DataFrame:
+    """Complexes with idle spaces within walking distance of cells with many tickets."""
+    return parking.idle_parking(_prepared_narrow(spark, d))
+
+
+def demand_areas(spark: SparkSession, d: str) -> DataFrame:
+    """Areas of neighbouring cells with many tickets, Red for new parking and Green for shared spaces."""
+    return parking.demand_areas(_prepared_narrow(spark, d))
+
+
 def policy_zones(spark: SparkSession, d: str) -> DataFrame:
     """Red and Green policy cells from demand pressure and idle supply."""
     t = tables(spark, d)

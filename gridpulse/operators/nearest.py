@@ -76,6 +76,28 @@ def _best_within(points: DataFrame, cands: DataFrame, scope: Sequence[str], radi
     )
 
 
+def pairs_within(points: DataFrame, cands: DataFrame, scope: Sequence[str], radius: float) -> DataFrame:
+    """All pairs of a point and a candidate of its scope at most ``radius`` degrees apart.
+
+    Both sides have columns scope, id, lat and lng. Returns scope, point_id,
+    cand_id and distance. A point meets only the candidates of its own and the
+    eight surrounding buckets.
+    """
+    side = radius * _EDGE_MARGIN
+    pts = points.select(
+        *scope,
+        F.col("id").alias("point_id"),
+        F.col("lat").alias("_plat"),
+        F.col("lng").alias("_plng"),
+        F.floor(F.col("lat") / side).alias("_bx"),
+        F.floor(F.col("lng") / side).alias("_by"),
+    )
+    others = cands.select(*scope, F.col("id").alias("_cid"), F.col("lat").alias("_clat"), F.col("lng").alias("_clng"))
+    met = pts.join(_bucketed_candidates(others, scope, side), [*scope, "_bx", "_by"])
+    distance = distance_deg(F.col("_plat"), F.col("_plng"), F.col("_clat"), F.col("_clng"))
+    return met.select(*scope, "point_id", F.col("_cid").alias("cand_id"), distance.alias("distance")).where(F.col("distance") <= radius)
+
+
 def outline_candidates(
     cands: DataFrame, scope: Sequence[str], enclosure: float
 ) -> DataFrame:

@@ -19,17 +19,19 @@ ROAD_ADDRESS = r"^([가-힣0-9]+(?:로|길)(?: ?[0-9]+(?:번길)?)?)"
 LOT_ADDRESS = r"^([가-힣0-9]+(?:동|읍|면|리) ?[0-9]+)"
 
 
-def split_places(exports: DataFrame) -> DataFrame:
-    """Each distinct place without export prefix and tail, as address and building name."""
+def with_parts(places: DataFrame) -> DataFrame:
+    """Add to each ``place_text`` its form without export prefix and tail
+    (``stripped``), without position words (``cleaned``), and the address and
+    building name in it. Empty parts are null."""
     bare = F.regexp_replace(text.strip_blanks(F.col("place_text")), EXPORT_PREFIX, "")
     stripped = text.strip_blanks(F.substring_index(text.remove_brackets(bare), "-", 1))
-    found = exports.select("place_text").where("place_text IS NOT NULL").distinct().withColumn("stripped", stripped)
+    found = places.withColumn("stripped", stripped)
     found = found.withColumn("cleaned", text.collapse_blanks(text.remove_words_anywhere(F.col("stripped"), POSITION_WORDS)))
     cut = lambda pattern: text.empty_to_null(F.regexp_extract("cleaned", pattern, 1))
     found = found.withColumn("address", F.coalesce(cut(ROAD_ADDRESS), cut(LOT_ADDRESS)))
     rest = F.substring(F.col("cleaned"), F.coalesce(F.length("address"), F.lit(0)) + 1, F.length("cleaned"))
     return found.select(
-        "place_text",
+        *places.columns,
         text.empty_to_null(F.col("stripped")).alias("stripped"),
         text.empty_to_null(F.col("cleaned")).alias("cleaned"),
         "address",
@@ -37,6 +39,11 @@ def split_places(exports: DataFrame) -> DataFrame:
     )
 
 
+def split_places(exports: DataFrame) -> DataFrame:
+    """The parts of each distinct place."""
+    return with_parts(exports.select("place_text").where("place_text IS NOT NULL").distinct())
+
+
 def lookup_requests(events: DataFrame) -> DataFrame:
     """One row per search text with the number of tickets that need it.
 

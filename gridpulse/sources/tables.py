@@ -20,6 +20,8 @@ TABLE_NAMES = (
     "grid_polygons",
     "place_gazetteer",
     "geocode_cache",
+    "office_exports",
+    "address_register",
     "holidays",
     "pipeline_runs",
     "active_versions",

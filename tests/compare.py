@@ -19,6 +19,8 @@ TABLES = (
     "grid_polygons",
     "place_gazetteer",
     "geocode_cache",
+    "office_exports",
+    "address_register",
     "holidays",
     "pipeline_runs",
     "active_versions",
