@@ -36,20 +36,20 @@ DISTRICT_SPELLINGS = {
 }
 CITIES = {"pangyo": "성남", "bucheon": "부천", "pyeongchon": "안양"}
 
-#: Number of an attempt, the kind of search, and the text to search for.
-Attempt = tuple[int, str, Column]
+#: Name or number of an attempt, the kind of search, and the text to search for.
+Attempt = tuple[int | str, str, Column]
 
 
 def first_hits(rows: DataFrame, key: list[str], attempts: list[Attempt], lookup: DataFrame, scope: list[str]) -> DataFrame:
     """Per ``key`` that hits at all: ``attempt``, ``lat`` and ``lng`` of the first hit.
 
-    ``attempts`` are tried in list order and may share a number. ``lookup``
+    ``attempts`` are tried in list order and may share a name. ``lookup``
     has one row per ``scope``, mode and query.
     """
     tried = F.array(
         *[
-            F.struct(F.lit(i).alias("_order"), F.lit(number).alias("attempt"), F.lit(mode).alias("mode"), query.alias("query"))
-            for i, (number, mode, query) in enumerate(attempts)
+            F.struct(F.lit(i).alias("_order"), F.lit(name).alias("attempt"), F.lit(mode).alias("mode"), query.alias("query"))
+            for i, (name, mode, query) in enumerate(attempts)
         ]
     )
     asked = rows.select(*key, F.inline(tried)).where("query IS NOT NULL")
@@ -177,13 +177,12 @@ def complex_positions(complexes: DataFrame, register: DataFrame) -> DataFrame:
         lacking,
         ["kapt_code"],
         [
-            (1, MODE_ADDRESS, text.empty_to_null(_respelled(text.first_comma_part(F.col("road_address"))))),
-            (2, MODE_ADDRESS, text.empty_to_null(_respelled(lot))),
-            (3, MODE_KEYWORD, name),
+            ("road", MODE_ADDRESS, text.empty_to_null(_respelled(text.first_comma_part(F.col("road_address"))))),
+            ("lot", MODE_ADDRESS, text.empty_to_null(_respelled(lot))),
+            ("name", MODE_KEYWORD, name),
         ],
         register.groupBy("mode", "query").agg(F.min(F.struct("address_id", "lat", "lng")).alias("_hit")),
         [],
     )
-    found_by = F.element_at(F.array(*map(F.lit, ("road", "lot", "name"))), F.col("attempt"))
     found = lacking.select("kapt_code", "region_code").join(hits, "kapt_code", "left")
-    return given.union(found.select("kapt_code", "region_code", "lat", "lng", found_by.alias("found_by")))
+    return given.union(found.select("kapt_code", "region_code", "lat", "lng", F.col("attempt").alias("found_by")))
