@@ -14,48 +14,29 @@ def distance_deg(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colu
     return F.sqrt((lat1 - lat2) * (lat1 - lat2) + (lng1 - lng2) * (lng1 - lng2))
 
 
-def _distinct_points(ring: Column) -> Column:
-    """Ring points without the repeated closing point."""
-    n = F.size(ring)
-    closed = (F.element_at(ring, 1)["lng"] == F.element_at(ring, -1)["lng"]) & (
-        F.element_at(ring, 1)["lat"] == F.element_at(ring, -1)["lat"]
-    )
-    return F.when(closed & (n > 1), F.slice(ring, 1, n - 1)).otherwise(ring)
-
-
 def ring_geometry(ring: Column) -> Column:
     """Struct of area centroid, bounds and absolute area of a polygon ring.
 
-    Shoelace over the distinct points; coordinates are taken relative to the
-    first point so the cross products of nearby large numbers do not cancel.
-    Orientation does not change any value.
+    The cross products of neighbouring points are summed in one pass. Points
+    are taken relative to the first one, so that nearby large numbers do not
+    cancel and it makes no difference whether the first point is repeated at
+    the end. Orientation does not change any value.
     """
-    pts = _distinct_points(ring)
-    m = F.size(pts)
-    x0 = F.element_at(pts, 1)["lng"]
-    y0 = F.element_at(pts, 1)["lat"]
-    nxt = F.concat(F.slice(pts, 2, F.greatest(m - 1, F.lit(0))), F.slice(pts, 1, 1))
-
-    def cross(p, q):
-        return (p["lng"] - x0) * (q["lat"] - y0) - (q["lng"] - x0) * (p["lat"] - y0)
-
-    terms = F.zip_with(
-        pts,
-        nxt,
-        lambda p, q: F.struct(
-            cross(p, q).alias("c"),
-            ((p["lng"] - x0 + q["lng"] - x0) * cross(p, q)).alias("cx"),
-            ((p["lat"] - y0 + q["lat"] - y0) * cross(p, q)).alias("cy"),
-        ),
-    )
-    zero = F.struct(F.lit(0.0).alias("c"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
-    sums = F.aggregate(
-        terms,
-        zero,
-        lambda acc, t: F.struct(
-            (acc["c"] + t["c"]).alias("c"), (acc["cx"] + t["cx"]).alias("cx"), (acc["cy"] + t["cy"]).alias("cy")
-        ),
-    )
+    first = F.get(ring, F.lit(0))
+    x0, y0 = first["lng"], first["lat"]
+
+    def add(sums: Column, point: Column) -> Column:
+        x, y = point["lng"] - x0, point["lat"] - y0
+        cross = sums["x"] * y - x * sums["y"]
+        return F.struct(
+            x.alias("x"),
+            y.alias("y"),
+            (sums["c"] + cross).alias("c"),
+            (sums["cx"] + (sums["x"] + x) * cross).alias("cx"),
+            (sums["cy"] + (sums["y"] + y) * cross).alias("cy"),
+        )
+
+    sums = F.aggregate(ring, F.struct(*[F.lit(0.0).alias(n) for n in ("x", "y", "c", "cx", "cy")]), add)
     area2 = sums["c"]
     lngs = F.transform(ring, lambda p: p["lng"])
     lats = F.transform(ring, lambda p: p["lat"])

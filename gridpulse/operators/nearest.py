@@ -122,8 +122,8 @@ def outline_candidates(
     enclosed = (
         pairs.filter((d > 0) & (d <= enclosure))
         .groupBy(*scope, "_cid")
-        .agg(F.countDistinct(sector).alias("_sectors"))
-        .filter(F.col("_sectors") == 8)
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), sector.cast("int"))).alias("_sectors"))
+        .filter(F.col("_sectors") == 255)
         .select(*scope, "_cid")
     )
     return cands.join(enclosed, [*scope, "_cid"], "left_anti")
@@ -156,19 +156,19 @@ def nearest(
         candidates.filter(F.col(clat).isNotNull() & F.col(clng).isNotNull())
         .select(*scope, F.col(cand_id).alias("_cid"), F.col(clat).alias("_clat"), F.col(clng).alias("_clng"))
     )
-    scopes = cands.select(*scope).distinct()
     if not scope:
         raise ValueError("nearest needs at least one scope column")
+    # The candidates are read once per radius: materialise them in the
+    # checkpoint folder, which also keeps each radius' plan short. The outline
+    # is only built when far points are left over.
+    cands = cut_lineage(cands)
+    scopes = cands.select(*scope).distinct()
     remaining = (
         points.filter(F.col(plat).isNotNull() & F.col(plng).isNotNull())
         .select(*scope, F.col(plat).alias("_plat"), F.col(plng).alias("_plng"))
         .distinct()
         .join(scopes, list(scope), "left_semi")
     )
-    # The candidates are read once per radius: materialise them in the
-    # checkpoint folder, which also keeps each radius' plan short. The outline
-    # is only built when far points are left over.
-    cands = cut_lineage(cands)
     settled: list[DataFrame] = []
     radius = first_radius
     # Near radii run one after another: each settles most of what is left.

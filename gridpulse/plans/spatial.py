@@ -12,11 +12,12 @@ from ..session import cut_lineage
 from . import contracts
 
 SNAP_RADIUS_DEG = 0.03  # about 3 km: farther rows belong to no cell
-# Search radii for the 100 m lattice: start near one cell spacing; centres
-# with neighbours on all sides within the enclosure distance are left out of
-# the wide searches.
-CELL_FIRST_RADIUS = 0.002
-CELL_ENCLOSURE = 0.004
+# Search radii for the 100 m lattice. No point of a cell lies farther than the
+# first from its centre, so a point inside the lattice meets few centres.
+# Centres with neighbours on all sides within the enclosure distance are left
+# out of the wide searches.
+CELL_FIRST_RADIUS = 0.0008
+CELL_ENCLOSURE = 4 * CELL_FIRST_RADIUS
 STATION_FIRST_RADIUS = 0.01
 
 SOURCE_TICKET = "enforcement"
