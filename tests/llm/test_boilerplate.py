@@ -17,6 +17,17 @@ def test_drops_by_share_of_the_sites_pages(spark):
 
 
 def test_repeated_rows_and_empty_table(spark):
-    df = spark.createDataFrame([("s", "same\ntext")] * 10, "source string, text string")
-    assert [tuple(r) for r in drop_site_boilerplate(df).collect()] == [("s", "", 2)] * 10
+    rows = [("s", "same\ntext")] * 10 + [("s", f"own {i}\nmore {i}\nfooter") for i in range(10)]
+    df = spark.createDataFrame(rows, "source string, text string")
+    found = sorted(tuple(r) for r in drop_site_boilerplate(df).collect())
+    assert found == sorted([("s", f"own {i}\nmore {i}", 1) for i in range(10)] + [("s", "same\ntext", 0)] * 10)
     assert drop_site_boilerplate(df.limit(0)).collect() == []
+
+
+def test_near_copies_keep_their_text(spark):
+    article = "first paragraph\nsecond paragraph\nthird paragraph"
+    copies = [("s", f"{article}\nread {i} times\nfooter") for i in range(10)] + [("s", article)]
+    pages = [("s", f"own {i}\nmore {i}\nfooter") for i in range(10)]
+    df = spark.createDataFrame(copies + pages, "source string, text string")
+    found = {r.text for r in drop_site_boilerplate(df).collect()}
+    assert found == {f"{article}\nread {i} times" for i in range(10)} | {article} | {f"own {i}\nmore {i}" for i in range(10)}
