@@ -31,3 +31,13 @@ def test_near_copies_keep_their_text(spark):
     df = spark.createDataFrame(copies + pages, "source string, text string")
     found = {r.text for r in drop_site_boilerplate(df).collect()}
     assert found == {f"{article}\nread {i} times" for i in range(10)} | {article} | {f"own {i}\nmore {i}" for i in range(10)}
+
+
+def test_drops_lines_on_few_of_a_large_sites_pages(spark):
+    footers = {"on 1 %": 10, "on 2 %": 20, "on 5 %": 50}
+    rows = [("s", "\n".join([f"what only page {i} says", f"and how page {i} goes on", *(f for f, n in footers.items() if i < n)])) for i in range(1000)]
+    rows += [("s", f"quoting {i}\nquoted on four pages") for i in range(4)]
+    found = drop_site_boilerplate(spark.createDataFrame(rows, "source string, text string"))
+    assert found.agg({"lines_dropped": "sum"}).first()[0] == sum(footers.values())
+    assert found.where("text LIKE '%on _ \\%%'").count() == 0
+    assert found.where("text LIKE '%quoted on four pages'").count() == 4
