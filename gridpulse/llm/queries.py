@@ -65,7 +65,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all pages to web archives, repeated payloads as revisits, and list the records read back."""
+    """Write all pages to web archives, repeated payloads as revisits, and digest the payloads read back."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", F.col("html").cast("binary").alias("payload"))
     name = lambda page_id: F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
     marked = warc.mark_revisits(pages, "page_id", "payload")
@@ -81,8 +81,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "archives")
     warc.write_archives(records, path)
     page_of = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).cast("long")
-    found = warc.read_archives(spark, path, payload=False).where(F.col("record_type").isin("response", "revisit"))
-    return found.select(
+    return warc.read_digests(spark, path).select(
         page_of("record_id").alias("page_id"),
         F.col("payload_length").alias("payload_bytes"),
         F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),

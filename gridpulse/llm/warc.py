@@ -42,6 +42,8 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from ..session import cut_lineage
+
 SCHEMA = (
     "record_id string, record_type string, target_uri string, date string, refers_to string, "
     "payload_digest string, payload_length long, payload binary"
@@ -199,7 +201,12 @@ class ArchiveReader(DataSourceReader):
             content = inflate.decompress(raw)
 
             def more(inflate=inflate) -> bytes:
-                return b"" if inflate.eof else inflate.decompress(source.read(1 << 16))
+                if inflate.eof:
+                    return b""
+                chunk = source.read(1 << 16)
+                if not chunk:
+                    raise EOFError("the archive ends within a record")
+                return inflate.decompress(chunk)
 
             while b"\r\n\r\n" not in content and not inflate.eof:
                 content += more()
@@ -278,7 +285,7 @@ def write_archives(records: DataFrame, path: str) -> None:
 def base32(hexadecimal: Column) -> Column:
     @F.pandas_udf("string")
     def convert(digests: pd.Series) -> pd.Series:
-        return digests.map(lambda h: base64.b32encode(bytes.fromhex(h)).decode())
+        return digests.map(lambda h: base64.b32encode(bytes.fromhex(h)).decode(), na_action="ignore")
 
     return convert(hexadecimal)
 
@@ -301,3 +308,33 @@ def mark_revisits(pages: DataFrame, id_col: str, payload: str, min_bytes: int =
         F.when(refers_to.isNull(), "response").otherwise("revisit").alias("record_type"),
         refers_to.alias("refers_to"),
     )
+
+
+def read_digests(spark: SparkSession, path: str) -> DataFrame:
+    """Responses and revisits with the length and SHA-1 of the payload bytes that the archives hold.
+
+    What the headers say of a payload is not trusted. A revisit has the values
+    of the response it refers to, and nulls if that is not in the folder. If
+    several responses share that id, the one announced with the revisit's own
+    digest counts.
+    """
+    records = read_archives(spark, path).where(F.col("record_type").isin("response", "revisit"))
+    measured = cut_lineage(
+        records.select(
+            "record_id",
+            "record_type",
+            "refers_to",
+            F.col("payload_digest").alias("_noted"),
+            F.octet_length("payload").cast("long").alias("payload_length"),
+            F.sha1("payload").alias("_sha1"),
+        )
+    )
+    responses, revisits = (measured.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    originals = (
+        responses.groupBy(F.col("record_id").alias("refers_to"), "_noted")
+        .agg(F.min(F.struct("payload_length", "_sha1")).alias("_original"))
+        .select("refers_to", "_noted", "_original.*")
+    )
+    followed = revisits.drop("payload_length", "_sha1").join(originals, ["refers_to", "_noted"], "left")
+    digest = F.when(F.col("_sha1").isNotNull(), F.concat(F.lit("sha1:"), base32("_sha1")))
+    return responses.unionByName(followed).select("record_id", "record_type", "refers_to", "payload_length", digest.alias("payload_digest"))

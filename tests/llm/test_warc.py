@@ -1,6 +1,9 @@
 """Archives: round trip, predicates on headers, files of other writers."""
 
+import base64
 import gzip
+import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,3 +60,25 @@ def test_reads_plain_gzip_members_and_min_bytes(spark, tmp_path):
     twins = spark.createDataFrame([(1, b"xy"), (2, b"xy")], "id long, payload binary")
     assert {r.record_type for r in warc.mark_revisits(twins, "id", "payload", min_bytes=3).collect()} == {"response"}
     assert warc.mark_revisits(twins.limit(0), "id", "payload").collect() == []
+
+
+def test_digests_come_from_the_bytes_read(spark, archive, tmp_path):
+    sha1 = lambda payload: "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    found = sorted(((r.record_id, r.record_type, r.payload_length, r.payload_digest) for r in warc.read_digests(spark, archive).collect()), key=str)
+    same, long = (4, sha1(b"same")), b"\r\n\r\n" * 60_000
+    assert found == sorted(
+        [("1", "revisit", *same), ("2", "response", *same), ("2", "response", *same), ("3", "response", 0, sha1(b"")), ("4", "response", len(long), sha1(long)), (None, "response", *same)],
+        key=str,
+    )
+    # Made-up archive whose payload was damaged after its headers were written.
+    row = {"record_id": "a", "record_type": "response", "target_uri": None, "date": None, "refers_to": None, "payload_digest": sha1(b"whole"), "payload": b"whole"}
+    revisits = [row | {"record_id": i, "record_type": "revisit", "refers_to": to} for i, to in (("b", "a"), ("c", "gone"))]
+    content = [warc.page_record(row).replace(b"whole", b"whale"), *map(warc.page_record, revisits)]
+    (tmp_path / "damaged").mkdir()
+    (tmp_path / "damaged" / "x.warc.gz").write_bytes(b"".join(warc.gzip_member(c, 1) for c in content))
+    found = {r.record_id: (r.payload_length, r.payload_digest) for r in warc.read_digests(spark, str(tmp_path / "damaged")).collect()}
+    assert found == {"a": (5, sha1(b"whale")), "b": (5, sha1(b"whale")), "c": (None, None)}
+    (tmp_path / "cut").mkdir()
+    (tmp_path / "cut" / "x.warc.gz").write_bytes(warc.gzip_member(warc.page_record(row | {"payload": random.Random(1).randbytes(9000)}), 1)[:5000])
+    with pytest.raises(Exception, match="the archive ends within a record"):
+        warc.read_digests(spark, str(tmp_path / "cut"))
