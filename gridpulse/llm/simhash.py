@@ -172,8 +172,13 @@ def near_duplicates(
 
 
 def deduplicate(df: DataFrame, id_col: str = "doc_id", text: str = "text", **how: int) -> DataFrame:
-    """Keep the row with the smallest id of each component; rows without an id stay."""
-    groups = near_duplicates(df, id_col, text, **how)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    named = df.join(kept, id_col, "left_semi").dropDuplicates([id_col])
-    return named.unionByName(df.where(F.col(id_col).isNull()))
+    """Keep one row of each component: the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by a key of their own, written with them, so ids may be
+    missing or shared by different texts.
+    """
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("number"))
+    keyed = cut_lineage(df.withColumn("_row", row))
+    groups = near_duplicates(keyed, "_row", text, **how)
+    kept = groups.where("_row.number = component_id.number").select(F.col("_row.number").alias("_number"))
+    return keyed.join(kept, keyed["_row.number"] == kept["_number"], "left_semi").drop("_row")

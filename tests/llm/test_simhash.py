@@ -59,5 +59,12 @@ def test_groups_and_one_survivor(spark):
     assert {(r.doc_id, r.component_id) for r in groups} == {(5, 3), (3, 3), (9, 3), (None, 3), (1, 1), (2, 1), (4, 1), (7, 7)}
     kept = simhash.deduplicate(df)
     assert kept.columns == df.columns
-    assert sorted((r.doc_id for r in kept.collect()), key=str) == [1, 3, 7, None]
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 7]
     assert simhash.near_duplicates(df.limit(0)).collect() == []
+
+
+def test_survivors_with_missing_and_shared_ids(spark):
+    texts = [" ".join(f"{name}{i % 97}x{i}" for i in range(200)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (4, texts[1]), (5, texts[2]), (5, texts[3]), (5, texts[3])]
+    kept = simhash.deduplicate(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, texts[0]), (4, texts[1]), (5, texts[2]), (5, texts[3])], key=str)
