@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.tables import read_table
-from . import boilerplate, neighbours, packing, placement, repetition, simhash, tokens, warc
+from . import boilerplate, language_model, neighbours, packing, placement, repetition, simhash, tokens, warc
 
 VOCABULARY = "byte_bpe_50k.json"
 SHARDS = 64
@@ -94,3 +94,11 @@ def placed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard of every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id")
     return placement.place(docs, ["doc_id"], [f"shard-{i:03d}" for i in range(SHARDS)])
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document by a model of nine tenths of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    docs = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    return language_model.score(docs, ~F.col("held_out"))
