@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
-MAX_SHARE = 0.001
+MAX_SHARE = 0.005
 MIN_PAGES = 5
 
 

@@ -8,13 +8,15 @@ k-th score found there goes along to all other shards.
 
 Defined results: vectors that are null or hold a null or non-finite component
 take no part; vectors of unequal length are compared as if the shorter one
-ended in zeros; ties go to the smaller id; a query never finds its own id.
+ended in zeros; ties go to the smaller id; a query never finds its own id; rows that
+repeat an id count once, with the smallest of their vectors.
 Scores must fit into 64-bit integers.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,6 @@ from ..session import cut_lineage
 
 LEAF_ROWS = 256
 SHARD_ROWS = 16_384
-BLOCK_QUERIES = 2_048
 SCALE = 64
 RESULT = "query_id long, vec_id long, score long"
 
@@ -91,19 +92,28 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
-def _search_shard(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
-    if queries.empty or vectors.empty:
-        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-    width = max(queries["vector"].map(len).max(), vectors["stored"].map(len).max())
-    asked, stored = _matrix(queries["vector"], width), _matrix(vectors["stored"], width)
-    if width and float(np.abs(asked).max()) * float(np.abs(stored).max()) * width < 2**53:
-        asked, stored = asked.astype(np.float64), stored.astype(np.float64)  # sums are exact, and much faster
-    tree = KdTree(vectors["stored_id"].to_numpy(np.int64), stored)
-    parts = []
-    for query_id, query, bounds, floor in zip(queries["vec_id"], asked, tree.bounds(asked), queries["floor"], strict=True):
-        ids, scores = tree.search(query_id, query, bounds, k, None if pd.isna(floor) else int(floor))
-        parts.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
-    return pd.concat(parts, ignore_index=True)
+class Shard:
+    """The stored vectors of a shard; their tree is built when the first query comes."""
+
+    def __init__(self, rows: list[pd.DataFrame]):
+        stored = pd.concat(rows, ignore_index=True)
+        self.ids, self.width = stored["id"].to_numpy(np.int64), stored["vector"].map(len).max()
+        self.vectors = _matrix(stored["vector"], self.width)
+        self.largest = float(np.abs(self.vectors).max()) if self.width else 0.0
+        self.trees: dict[type, KdTree] = {}
+
+    def search(self, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+        asked = _matrix(queries["vector"].map(lambda v: v[: self.width]), self.width)
+        # Sums of floats are exact up to a limit, and much faster.
+        kind = np.float64 if not self.width or float(np.abs(asked).max()) * self.largest * self.width < 2**53 else np.int64
+        if kind not in self.trees:
+            self.trees[kind] = KdTree(self.ids, self.vectors.astype(kind))
+        tree, asked = self.trees[kind], asked.astype(kind)
+        parts = []
+        for query_id, query, bounds, floor in zip(queries["id"], asked, tree.bounds(asked), queries["floor"], strict=True):
+            ids, scores = tree.search(query_id, query, bounds, k, None if pd.isna(floor) else int(floor))
+            parts.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
+        return pd.concat(parts, ignore_index=True)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -118,35 +128,46 @@ def to_integers(vectors: str | Column, scale: int = SCALE) -> Column:
     return F.when(usable, F.transform(vectors, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def top_k(
-    df: DataFrame, is_query: Column, k: int, id_col: str = "vec_id", vector: str = "embedding", shard_rows: int = SHARD_ROWS, block_queries: int = BLOCK_QUERIES
-) -> DataFrame:
+def _search(stored: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Best rows for queries (shard, id, vector, floor) within their shard.
+
+    Each shard's vectors arrive before its queries, which pass by in batches:
+    a task holds one shard, however many queries there are.
+    """
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, rows, shard = None, [], None
+        for batch in batches:
+            for (number, asked), part in batch.groupby(["shard", "asked"]):
+                if number != current:
+                    current, rows, shard = number, [], None
+                if not asked:
+                    rows.append(part[["id", "vector"]])
+                elif rows:
+                    shard = shard or Shard(rows)
+                    yield shard.search(part, k)
+
+    columns = ["shard", "asked", "id", "vector", "floor"]
+    both = stored.withColumns({"asked": F.lit(False), "floor": F.lit(None).cast("long")}).select(*columns)
+    both = both.union(queries.withColumn("asked", F.lit(True)).select(*columns))
+    return both.repartition("shard").sortWithinPartitions("shard", "asked").mapInPandas(search, RESULT)
+
+
+def top_k(df: DataFrame, is_query: Column, k: int, id_col: str = "vec_id", vector: str = "embedding", shard_rows: int = SHARD_ROWS) -> DataFrame:
     """The ``k`` best other rows for each row that ``is_query`` names: query_id, rank, vec_id, score."""
-    numbers = df.select(F.col(id_col).cast("long").alias("vec_id"), to_integers(vector).alias("vector"), is_query.alias("asked"))
-    numbers = cut_lineage(numbers.where("vec_id IS NOT NULL AND vector IS NOT NULL"))
-    rows, asked = numbers.agg(F.count("*"), F.count_if("asked")).first()
-    shards, blocks = max(1, -(-rows // shard_rows)), max(1, -(-asked // block_queries))
-    spread = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
-
-    stored = numbers.select(F.col("vec_id").alias("stored_id"), F.col("vector").alias("stored"), spread(shards, 0).alias("shard"))
-    queries = numbers.where("asked").select("vec_id", "vector", spread(blocks, 1).alias("block"))
-    stored = stored.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    home = F.pmod(F.col("block"), F.lit(shards))
-
-    def search(queries: DataFrame, stored: DataFrame) -> DataFrame:
-        return (
-            queries.groupBy("shard", "block")
-            .cogroup(stored.groupBy("shard", "block"))
-            .applyInPandas(lambda left, right: _search_shard(left, right, k), RESULT)
-        )
-
-    first = search(queries.select("*", home.alias("shard"), F.lit(None).cast("long").alias("floor")), stored.where(F.col("shard") == home))
+    numbers = df.select(F.col(id_col).cast("long").alias("id"), to_integers(vector).alias("vector"), is_query.alias("asked"))
+    numbers = numbers.where("id IS NOT NULL AND vector IS NOT NULL").groupBy("id").agg(F.min("vector").alias("vector"), F.max("asked").alias("asked"))
+    numbers = cut_lineage(numbers)
+    shards = max(1, -(-numbers.count() // shard_rows))
+    spread = lambda salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(shards)).cast("int")
+
+    stored = numbers.select("id", "vector", spread(0).alias("shard"))
+    queries = numbers.where("asked").select("id", "vector", spread(1).alias("home"))
+    first = _search(stored, queries.select("*", F.col("home").alias("shard"), F.lit(None).cast("long").alias("floor")), k)
     if shards == 1:
         return _best(first, k).select("query_id", "rank", "vec_id", "score")
     first = cut_lineage(first)
     floors = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-    others = queries.join(floors, F.col("vec_id") == F.col("query_id"), "left").select(
-        "vec_id", "vector", "block", "floor", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
-    )
-    rest = search(others.where(F.col("shard") != home), stored.where(F.col("shard") != home))
+    others = queries.join(floors, F.col("id") == F.col("query_id"), "left").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    rest = _search(stored, others.where("shard != home"), k)
     return _best(first.union(rest), k).select("query_id", "rank", "vec_id", "score")

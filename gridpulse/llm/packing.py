@@ -164,3 +164,10 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY, gr
             yield from group.to_batches()
 
     return written.repartition(groups).mapInArrow(place, schema)
+
+
+def pack_with_ids(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY) -> DataFrame:
+    """``pack`` for pieces that carry their ids: only their lengths are gathered in groups."""
+    written = cut_lineage(pieces.drop("sequence_id", "offset").withColumn("_number", F.monotonically_increasing_id()))
+    places = pack(written.select("_number", length), length, capacity).drop(length)
+    return written.join(places, "_number").drop("_number")

@@ -47,15 +47,18 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Place of every piece of every document in training sequences."""
-    return place_documents(read_table(spark, tables_dir, "documents"))
+    """Place of every piece of every document in training sequences, with a digest of its ids."""
+    return packing.pack(_pieces(read_table(spark, tables_dir, "documents")).drop("ids"))
 
 
-def place_documents(docs: DataFrame) -> DataFrame:
-    """Cut, digest and pack documents; the ids themselves need not be shuffled."""
+def _pieces(docs: DataFrame) -> DataFrame:
     ids = docs.select("doc_id", packing.token_ids("text", tokens.vocabulary_path(VOCABULARY)).alias("ids"))
-    pieces = packing.cut(ids).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(pieces)
+    return packing.cut(ids).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packed_sequences(docs: DataFrame) -> DataFrame:
+    """Every piece with its token ids and its place; a sequence is its pieces in the order of ``offset``."""
+    return packing.pack_with_ids(_pieces(docs))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

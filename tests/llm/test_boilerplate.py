@@ -41,3 +41,10 @@ def test_drops_lines_on_few_of_a_large_sites_pages(spark):
     assert found.agg({"lines_dropped": "sum"}).first()[0] == sum(footers.values())
     assert found.where("text LIKE '%on _ \\%%'").count() == 0
     assert found.where("text LIKE '%quoted on four pages'").count() == 4
+
+
+def test_keeps_ordinary_lines_of_a_large_site(spark):
+    """A phrase that five of 4,000 pages happen to share is no boilerplate."""
+    rows = [("s", f"what only page {i} says\nphrase {i % 800}\nand how page {i} goes on") for i in range(4000)]
+    found = drop_site_boilerplate(spark.createDataFrame(rows, "source string, text string"))
+    assert found.agg({"lines_dropped": "sum"}).first()[0] == 0

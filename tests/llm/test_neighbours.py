@@ -1,4 +1,4 @@
-"""Top-k search against brute force, over several shards and query blocks."""
+"""Top-k search against brute force, over several shards."""
 
 import numpy as np
 import pytest
@@ -18,15 +18,16 @@ def brute_force(rows, k):
     return sorted(out)
 
 
-@pytest.mark.parametrize(("shard_rows", "block_queries"), [(1000, 1000), (30, 7)])
-def test_equals_brute_force(spark, shard_rows, block_queries):
+@pytest.mark.parametrize("shard_rows", [1000, 30])
+def test_equals_brute_force(spark, shard_rows):
     rng = np.random.default_rng(5)
     rows = [(i, [float(x) for x in rng.normal(size=6).round(1)]) for i in range(120)]
     rows += [(i, rows[3][1]) for i in range(120, 140)]  # ties
     rows += [(140, None), (145, [1.0, None]), (150, [float("nan")] * 6), (155, [float("inf")] * 6), (160, [1.0, 2.0]), (None, [1.0] * 6)]
-    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    repeated = [rows[0], rows[7], rows[7]]
+    df = spark.createDataFrame(rows + repeated, "vec_id long, embedding array<float>")
     rows = [(i, v and [x if x is None else float(np.float32(x)) for x in v]) for i, v in rows]
-    found = neighbours.top_k(df, F.col("vec_id") % 5 == 0, 4, shard_rows=shard_rows, block_queries=block_queries)
+    found = neighbours.top_k(df, F.col("vec_id") % 5 == 0, 4, shard_rows=shard_rows)
     assert sorted(map(tuple, found.collect())) == brute_force(rows, 4)
 
 

@@ -3,7 +3,7 @@
 import pytest
 from corpus_pipeline import STAGES, run
 
-from gridpulse.llm import queries
+from gridpulse.llm import packing, queries, tokens
 
 
 @pytest.mark.parametrize("name", ["encoded_documents", "repetition_verdicts", "documents_without_boilerplate", "near_duplicate_groups", "packed_documents", "placed_documents"])
@@ -20,4 +20,13 @@ def test_pipeline(spark, odd_dir):
         docs = stage(spark, docs, odd_dir)
         assert docs.columns == columns
     assert 0 < docs.count() < count
-    assert run(spark, odd_dir).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+    kept = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}
+    sequences: dict[int, bytes] = {}
+    pieces: dict[int, list[tuple[int, bytes]]] = {}
+    for row in sorted(run(spark, odd_dir).collect(), key=lambda r: (r.sequence_id, r.offset)):
+        assert len(sequences.setdefault(row.sequence_id, b"")) == 4 * row.offset
+        sequences[row.sequence_id] += bytes(row.ids)
+        pieces.setdefault(row.doc_id, []).append((row.piece, bytes(row.ids)))
+    assert max(map(len, sequences.values())) <= 4 * packing.CAPACITY
+    codec = tokens.codec(tokens.vocabulary_path(queries.VOCABULARY))
+    assert {i: codec.decode(b"".join(ids for _, ids in sorted(own))[:-4]) for i, own in pieces.items()} == kept
