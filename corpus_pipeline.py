@@ -5,6 +5,10 @@ drop repetitive and very short texts, lines recurring all over a source go,
 one document of each near-duplicate group stays, and the rest is packed into
 sequences. Every stage's result is written as Parquet and read again, so a
 stage is planned from real sizes and a lost executor costs one stage at most.
+
+Null and empty texts fail the quality rules, so later stages only meet texts
+that line dedup empties; of these near-duplicate removal keeps one. Repeated
+rows are judged alike, and one of them stays.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return queries.place_documents(docs)
+    return queries.packed_sequences(docs)
 
 
 STAGES = [
