@@ -1,5 +1,4 @@
-"""Readers of raw exports: CSV in legacy encodings, spreadsheet report dumps,
-and the input manifest with file hashes."""
+"""Readers of raw exports: CSV in legacy encodings and spreadsheet report dumps."""
 
 from __future__ import annotations
 
@@ -103,61 +102,3 @@ def read_air_reports(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
         "measured_text",
         *[F.col(c).try_cast("double").alias(c) for c in REPORT_COLUMNS[1:]],
     )
-
-
-REQUIRED_INPUTS = ("grids", "enforcement", "apartments", "air_quality")
-MANIFEST_SCHEMA = (
-    "region_code string, analysis_year int, source_version string, "
-    "files map<string, struct<path: string, sha256: string>>"
-)
-MANIFEST_REGIONS = ("pangyo", "bucheon", "pyeongchon")
-
-
-class ManifestError(ValueError):
-    pass
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
-def verify_manifest(spark: SparkSession, manifest_path: str, input_dir: str) -> DataFrame:
-    """Per required input: path, expected and actual SHA-256 and status.
-
-    Raises when a name is missing, a file is absent or a hash differs.
-    """
-    m = spark.read.option("multiLine", True).schema(MANIFEST_SCHEMA).json(manifest_path)
-    head = m.first()
-    if head is None:
-        raise ManifestError("empty manifest")
-    if head["region_code"] not in MANIFEST_REGIONS:
-        raise ManifestError(f"unknown region {head['region_code']}")
-    entries = m.select(F.explode("files").alias("name", "f")).select(
-        "name", F.concat_ws("/", F.lit(input_dir.rstrip("/")), F.col("f.path")).alias("path"), F.lower("f.sha256").alias("expected")
-    )
-    names = {r["name"] for r in entries.select("name").collect()}
-    missing_names = [n for n in REQUIRED_INPUTS if n not in names]
-    paths = [r["path"] for r in entries.collect() if _exists(spark, r["path"])]
-    actual = (
-        spark.read.format("binaryFile").load(paths).select(
-            F.regexp_replace("path", "^file:", "").alias("_p"), F.sha2("content", 256).alias("actual")
-        )
-        if paths
-        else spark.createDataFrame([], "_p string, actual string")
-    )
-    report = entries.join(actual, F.regexp_replace(entries["path"], "^file:", "") == actual["_p"], "left").select(
-        "name",
-        "path",
-        "expected",
-        "actual",
-        F.when(F.col("actual").isNull(), F.lit("missing"))
-        .when(F.col("actual") == F.col("expected"), F.lit("ok"))
-        .otherwise(F.lit("hash mismatch"))
-        .alias("status"),
-    )
-    bad = [r for r in report.collect() if r["status"] != "ok" and r["name"] in REQUIRED_INPUTS]
-    if missing_names or bad:
-        parts = [f"{n}: not in manifest" for n in missing_names] + [f"{r['name']}: {r['status']}" for r in bad]
-        raise ManifestError("manifest check failed: " + "; ".join(parts))
-    return report

@@ -9,12 +9,12 @@ import pytest
 
 from gridpulse.operators.geocode import resolve_with, resolve_with_checkpoint
 from gridpulse.plans.air import MissingHoursError, require_complete_hours
-from gridpulse.sources import raw
+from gridpulse.sources import files, manifest, raw
 
 
 def _manifest(folder, **changes):
     files = {}
-    for name in raw.REQUIRED_INPUTS:
+    for name in manifest.REQUIRED_INPUTS:
         (folder / f"{name}.csv").write_text(name)
         files[name] = {"path": f"{name}.csv", "sha256": hashlib.sha256(name.encode()).hexdigest().upper()}
     files |= changes
@@ -24,14 +24,34 @@ def _manifest(folder, **changes):
 
 
 def test_manifest_statuses(spark, tmp_path):
-    report = raw.verify_manifest(spark, *_manifest(tmp_path)).collect()
-    assert {r["name"]: r["status"] for r in report} == dict.fromkeys(raw.REQUIRED_INPUTS, "ok")
-    with pytest.raises(raw.ManifestError, match="grids: missing"):
-        raw.verify_manifest(spark, *_manifest(tmp_path, grids={"path": "gone.csv", "sha256": "0"}))
-    with pytest.raises(raw.ManifestError, match="grids: hash mismatch"):
-        raw.verify_manifest(spark, *_manifest(tmp_path, grids={"path": "grids.csv", "sha256": "0"}))
-    with pytest.raises(raw.ManifestError, match="air_quality: not in manifest"):
-        raw.verify_manifest(spark, *_manifest(tmp_path, air_quality=None))
+    report = manifest.verify_manifest(spark, *_manifest(tmp_path)).collect()
+    assert {r["name"]: r["status"] for r in report} == dict.fromkeys(manifest.REQUIRED_INPUTS, "ok")
+    with pytest.raises(manifest.ManifestError, match="grids: missing"):
+        manifest.verify_manifest(spark, *_manifest(tmp_path, grids={"path": "gone.csv", "sha256": "0"}))
+    with pytest.raises(manifest.ManifestError, match="grids: hash mismatch"):
+        manifest.verify_manifest(spark, *_manifest(tmp_path, grids={"path": "grids.csv", "sha256": "0"}))
+    with pytest.raises(manifest.ManifestError, match="air_quality: not in manifest"):
+        manifest.verify_manifest(spark, *_manifest(tmp_path, air_quality=None))
+
+
+def test_an_input_in_parts_and_the_manifests_own_hash(spark, tmp_path):
+    (tmp_path / "more.csv").write_text("more")
+    parts = [{"path": "grids.csv", "sha256": hashlib.sha256(b"grids").hexdigest()}, {"path": "more.csv", "sha256": hashlib.sha256(b"more").hexdigest()}]
+    path, folder = _manifest(tmp_path, grids={"parts": parts})
+    read = manifest.read_manifest(spark, path, folder)
+    assert read.sha256 == hashlib.sha256((tmp_path / "manifest.json").read_bytes()).hexdigest()
+    assert sorted(read.paths("grids")) == [f"{folder}/grids.csv", f"{folder}/more.csv"]
+    assert manifest.check_files(read).count() == 5
+    (tmp_path / "more.csv").write_text("changed")
+    with pytest.raises(manifest.ManifestError, match="grids: hash mismatch"):
+        manifest.check_files(read)
+
+
+def test_large_files_are_hashed_in_pieces(tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "READ_BYTES", 1000)
+    (tmp_path / "large").write_bytes(bytes(range(256)) * 100)
+    assert files.sha256_of(f"file://{tmp_path}/large") == hashlib.sha256(bytes(range(256)) * 100).hexdigest()
+    assert [files.store_uri(p) for p in ("s3a://bucket/key", "hdfs://host/key", "file:/key")] == ["s3://bucket/key", "hdfs://host/key", "/key"]
 
 
 def test_air_report_rows_and_station_names(spark, tmp_path):
