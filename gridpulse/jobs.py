@@ -614,35 +614,13 @@ def row_count_delta(spark: SparkSession, d: str) -> DataFrame:
     return pub.row_count_delta(current_table_rows(spark, d), t.active_versions, t.pipeline_runs)
 
 
-def _new_run() -> str:
-    return pub.run_id(DEFAULT_REGION, YEAR, SOURCE_VERSION, RUN_TIME)
-
-
-def _state(spark: SparkSession, d: str, publish: bool) -> pub.State:
-    """State folder that holds the run history, after publishing a new run or rolling back."""
+def rollback_active_run(spark: SparkSession, d: str) -> DataFrame:
+    """Pointer table after rolling the default region and year back to its previous run."""
     t = tables(spark, d)
     path = scratch_path(spark, "published")
     pub.init_state(path, t.pipeline_runs, t.active_versions)
-    if publish:
-        publishing.publish_known_cells(spark, t, path, DEFAULT_REGION, YEAR, _new_run(), SOURCE_VERSION, RUN_TIME)
-    else:
-        pub.rollback(path, spark, DEFAULT_REGION, YEAR, RUN_TIME)
-    return pub.State(spark, path)
-
-
-def publish_run(spark: SparkSession, d: str) -> DataFrame:
-    """Pointer table after publishing a new run for the default region and year."""
-    return _state(spark, d, publish=True).table("pointers")
-
-
-def publish_run_statuses(spark: SparkSession, d: str) -> DataFrame:
-    """Run history after publishing: new run active, former active validated."""
-    return _state(spark, d, publish=True).table("runs").select(*pub.RUN_COLUMNS)
-
-
-def rollback_active_run(spark: SparkSession, d: str) -> DataFrame:
-    """Pointer table after rolling the default region and year back to its previous run."""
-    return _state(spark, d, publish=False).table("pointers")
+    pub.rollback(path, spark, DEFAULT_REGION, YEAR, RUN_TIME)
+    return pub.State(spark, path).table("pointers")
 
 
 def publish_rollback_cycle(spark: SparkSession, d: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Publishing jobs: what a run loads, and a full cycle with rollbacks."""
+"""A full cycle of publishing with rollbacks."""
 
 from __future__ import annotations
 
@@ -23,15 +23,6 @@ RISK_SCHEMA = (
 CYCLE_MIN_TICKETS = (50, 10, 1)
 
 
-def publish_known_cells(spark: SparkSession, t: Tables, state_dir: str, region: str, year: int, run: str, version: str, at: dt.datetime) -> None:
-    """Publish a run of a region's cells and the tickets that came with a cell, not yet scored."""
-    tickets = contracts.tickets(t.enforcement_events).where((F.col("region_code") == region) & F.col("grid_code").isNotNull())
-    cells = contracts.cell_centres(t.grid_polygons).where(F.col("region_code") == region)
-    report = '{"region_code": "%s", "passed": true}' % region
-    facts = {"enforcement": tickets.select(*contracts.ENFORCEMENT_COLUMNS)}
-    pub.publish(state_dir, region, year, run, at, version, "0" * 64, report, cells, facts, spark.createDataFrame([], RISK_SCHEMA))
-
-
 def publish_rollback_cycle(spark: SparkSession, t: Tables, state_dir: str, year: int, at: dt.datetime) -> DataFrame:
     """Publish two runs of every region, roll the second back, publish a third.
 
@@ -49,7 +40,7 @@ def publish_rollback_cycle(spark: SparkSession, t: Tables, state_dir: str, year:
     no_runs = "pipeline_run_id string, region_code string, analysis_year int, status string, input_version string, input_manifest_sha256 string, quality_report string, activated_at timestamp_ntz"
     no_pointers = "region_code string, analysis_year int, active_run_id string, previous_run_id string, activated_at timestamp_ntz"
     pub.init_state(state_dir, spark.createDataFrame([], no_runs), spark.createDataFrame([], no_pointers))
-    regions = sorted(r["region_code"] for r in runs[0][0].select("region_code").distinct().collect())
+    regions = sorted({r["region_code"] for kept, _ in runs for r in kept.select("region_code").distinct().collect()})
 
     def publish(number: int) -> None:
         kept, scored = runs[number - 1]
