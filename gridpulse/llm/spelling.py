@@ -31,7 +31,7 @@ LETTERS = "A-Za-zÀ-ÿ"
 SHORTEST = 7
 LEAST_COUNT = 2
 TIMES_AS_OFTEN = 10
-HELD_WORDS = 500_000
+HELD_WORDS = 200_000
 BLOCK_CELLS = 2_000_000
 LEAST_SYMBOLS = 4
 #: Odd, so that it has an inverse among the 64-bit integers.

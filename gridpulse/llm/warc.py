@@ -43,6 +43,7 @@ from pyspark.sql.datasource import (
 )
 
 from ..session import cut_lineage
+from ..sources.files import open_store
 
 SCHEMA = (
     "record_id string, record_type string, target_uri string, date string, refers_to string, "
@@ -105,7 +106,7 @@ class ArchiveWriter(DataSourceArrowWriter):
         self.path, self.level = options["path"], int(options.get("level", "1"))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Files:
-        store, folder = fs.FileSystem.from_uri(self.path)
+        store, folder = open_store(self.path)
         store.create_dir(folder, recursive=True)
         paths, out, size = [], None, 0
         try:
@@ -125,14 +126,14 @@ class ArchiveWriter(DataSourceArrowWriter):
         return Files(paths)
 
     def commit(self, messages: list[Files | None]) -> None:
-        store, folder = fs.FileSystem.from_uri(self.path)
+        store, folder = open_store(self.path)
         store.create_dir(folder, recursive=True)
         with store.open_output_stream(f"{folder}/{MANIFEST}{uuid.uuid4().hex}.json") as out:
             out.write(json.dumps([p.rpartition("/")[2] for m in messages if m for p in m.paths]).encode())
 
     def abort(self, messages: list[Files | None]) -> None:
         """Remove the files that tasks of this write report; without a manifest entry none would be read."""
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = open_store(self.path)
         for path in (p for m in messages if m for p in m.paths):
             store.delete_file(path)
 
@@ -160,7 +161,7 @@ class ArchiveReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[ArchiveFile]:
-        store, folder = fs.FileSystem.from_uri(self.path)
+        store, folder = open_store(self.path)
         names = {f.base_name for f in store.get_file_info(fs.FileSelector(folder))}
         manifests = [n for n in names if n.startswith(MANIFEST)]
         if manifests:
@@ -178,7 +179,7 @@ class ArchiveReader(DataSourceReader):
         return True
 
     def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = open_store(self.path)
         schema = pa.schema([(n, {"long": pa.int64(), "binary": pa.binary()}.get(t, pa.string())) for n, t in (c.split() for c in SCHEMA.split(", "))])
         rows, size = [], 0
         with store.open_input_file(partition.path) as source:
