@@ -36,7 +36,7 @@ def needed_keys(tickets: DataFrame) -> DataFrame:
 
 def cached_answers(cache: DataFrame) -> DataFrame:
     """One answer per key: the latest entry; of equally late ones a hit, then the smaller coordinates."""
-    hit = F.col("resolved") & F.col("lat").isNotNull() & F.col("lng").isNotNull()
+    hit = F.col("resolved")
     entry = F.struct("cached_at", hit.alias("hit"), F.when(hit, -F.col("lat")).alias("south"), F.when(hit, -F.col("lng")).alias("west"))
     best = cache.groupBy("region_code", text.collapse_blanks(F.col("query")).alias("query")).agg(F.max(entry).alias("e"))
     return best.select(*KEY, (-F.col("e.south")).alias("lat"), (-F.col("e.west")).alias("lng"), F.col("e.hit").alias("resolved"))
