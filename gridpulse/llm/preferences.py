@@ -2,9 +2,9 @@
 
 The turns that the chosen and the rejected conversation share from the start
 are the prompt and are rendered once. What follows is rendered for each side,
-with the span of characters on which a model is trained. The result has one
-row per rendered turn, so a conversation of any length is spread over tasks; a
-reader joins the ``rendered`` texts of a pair's part in the order of turns.
+with the span of characters on which a model is trained. ``format_preferences``
+gives one row per rendered turn, so a conversation of any length is spread
+over tasks; ``assemble`` joins them to one row per pair, which trainers read.
 
 Defined results: a null text is empty and a null role is the user; a turn
 given twice counts once, and of differing copies the smallest stands; pairs
@@ -14,7 +14,7 @@ completion; a null pair id or turn number is a value like any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN_END = "<|end|>\n"
@@ -54,3 +54,22 @@ def format_preferences(turns: DataFrame) -> DataFrame:
         F.when(trained, F.length(head)).alias("loss_start"),
         F.when(trained, F.length(rendered)).alias("loss_end"),
     )
+
+
+def assemble(rendered: DataFrame) -> DataFrame:
+    """One row per pair from the rows of ``format_preferences``.
+
+    Returns pair_id, prompt, chosen, rejected, and for both completions the
+    spans of characters to train on: ``chosen_spans`` and ``rejected_spans``,
+    arrays of (start, end). A part without turns is an empty text.
+    """
+    so_far = F.sum(F.length("rendered")).over(Window.partitionBy("pair_id", "part").orderBy("turn")) - F.length("rendered")
+    span = F.struct((so_far + F.col("loss_start")).alias("start"), (so_far + F.col("loss_end")).alias("end"))
+    placed = rendered.withColumn("_span", F.when(F.col("loss_start").isNotNull(), span))
+
+    def text(part: str) -> Column:
+        turns = F.collect_list(F.when(F.col("part") == part, F.struct("turn", "rendered")))
+        return F.array_join(F.transform(F.sort_array(turns), lambda t: t["rendered"]), "").alias(part)
+
+    spans = lambda part: F.sort_array(F.collect_list(F.when(F.col("part") == part, F.col("_span")))).alias(f"{part}_spans")
+    return placed.groupBy("pair_id").agg(text("prompt"), text("chosen"), spans("chosen"), text("rejected"), spans("rejected"))

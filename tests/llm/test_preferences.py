@@ -1,5 +1,6 @@
 """Prompt and completions of made-up conversation pairs."""
 
+from gridpulse.llm import preferences
 from gridpulse.llm.preferences import format_preferences
 
 U, A = "user", "assistant"
@@ -41,3 +42,19 @@ def test_null_keys_and_empty_table(spark):
     df = spark.createDataFrame([(None, "chosen", None, A, "a"), (None, "rejected", None, A, "b")], SCHEMA)
     assert sorted(r.part for r in format_preferences(df).collect()) == ["chosen", "rejected"]
     assert format_preferences(df.limit(0)).collect() == []
+
+
+def test_one_row_holds_both_completions_of_a_pair(spark):
+    """Made-up turns: the two sides part at the assistant's first answer; the rejected one stops there."""
+    chosen = [("user", "hi"), ("assistant", "good"), ("user", "more"), ("assistant", "")]
+    rejected = [("user", "hi"), ("assistant", "bad")]
+    rows = [(7, side, i, role, text) for side, turns in (("chosen", chosen), ("rejected", rejected)) for i, (role, text) in enumerate(turns)]
+    rows += [(8, side, None, "user", "same") for side in ("chosen", "rejected")]
+    df = spark.createDataFrame(rows, "pair_id long, side string, turn long, role string, text string")
+    found = {r.pair_id: r for r in preferences.assemble(preferences.format_preferences(df)).collect()}
+    pair, end = found[7], preferences.TURN_END
+    assert pair.prompt == f"<|user|>\nhi{end}"
+    assert pair.chosen == f"<|assistant|>\ngood{end}<|user|>\nmore{end}<|assistant|>\n{end}"
+    assert [pair.chosen[a:b] for a, b in pair.chosen_spans] == [f"good{end}", end]
+    assert [pair.rejected[a:b] for a, b in pair.rejected_spans] == [f"bad{end}"]
+    assert tuple(found[8]) == (8, f"<|user|>\nsame{end}", "", [], "", [])
