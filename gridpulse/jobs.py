@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .operators import geocode, publish as pub
 from .operators.joins import broadcast_bounded
 from .operators.selection import active_cells, keep_selected, selection_report, simple_active_cells
-from .plans import air, build, calendar, contracts, hashing, hotspots, parking, place_lookup, places
+from .plans import air, backtest, build, calendar, closings, contracts, hashing, hotspots, openings, parking, place_lookup, places
 from .plans import publishing, reports, risk, spatial, what_if
 from .plans.prepare import Prepared, prepare
 from .session import cut_lineage, scratch_path
@@ -526,6 +526,35 @@ def demand_areas(spark: SparkSession, d: str) -> DataFrame:
     return parking.demand_areas(_prepared_narrow(spark, d))
 
 
+def public_parking_sites(spark: SparkSession, d: str) -> DataFrame:
+    """Cells for new public car parks, ranked by the tickets that no other parking serves."""
+    return parking.public_sites(_prepared_narrow(spark, d))
+
+
+def comparable_opening_curves(spark: SparkSession, d: str) -> DataFrame:
+    """How far each further cell that opens its apartment parking lowers a region's mean risk."""
+    return openings.opening_curves(_prepared_narrow(spark, d))
+
+
+def _air_contract(spark: SparkSession, d: str) -> DataFrame:
+    t = tables(spark, d)
+    return cut_lineage(contracts.air_contract(t.air_readings, t.air_stations, YEAR))
+
+
+def index_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """Whether the index and its components foretell in which cells the next
+    month's tickets fall; regions without a full index are left out."""
+    air_contract = _air_contract(spark, d)
+    p = risk.scorable(_prepared_narrow(spark, d), air_contract, YEAR)
+    kept = cut_lineage(_kept(p))
+    return backtest.index_backtest(risk.regional_risk(p, air_contract, kept, YEAR), risk.demand_counts(p, kept, YEAR))
+
+
+def monthly_closing_revisions(spark: SparkSession, d: str) -> DataFrame:
+    """The index published at every month's end, and how much late tickets revise earlier months."""
+    return closings.publish_closings(_prepared_narrow(spark, d), _air_contract(spark, d), scratch_path(spark, "closings"))
+
+
 def policy_zones(spark: SparkSession, d: str) -> DataFrame:
     """Red and Green policy cells from demand pressure and idle supply."""
     t = tables(spark, d)

@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 from ..session import cut_lineage
 from .joins import broadcast_bounded
 
+BLOCK_ROWS = 10_000
+
 
 def _row_key(b: pd.DataFrame, groups: Sequence[str], i: int) -> tuple:
     return tuple(None if pd.isna(b[g].iloc[i]) else b[g].iloc[i] for g in groups)
@@ -86,3 +88,22 @@ def sequence_numbers(
     return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long")).drop(
         "_part", "_local", "_offset", "_o_part", *[f"_o_{i}" for i in range(len(groups))]
     )
+
+
+def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[Column], values: dict[str, str], name: str = "seq") -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each group, and for each (column, total) of
+    ``values`` the column's sum from the group's first row up to this one.
+
+    ``order`` must make the order total, and group keys must not be null. Sums
+    run within blocks of rows and start from the totals of the blocks before,
+    so no task holds a whole group.
+    """
+    numbered = sequence_numbers(df, groups, order, name).withColumn("_block", F.floor((F.col(name) - 1) / BLOCK_ROWS))
+    block = [*groups, "_block"]
+    earlier = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sums = numbered.groupBy(*block).agg(*[F.sum(c).alias(total) for c, total in values.items()])
+    before = sums.select(*block, *[F.coalesce(F.sum(total).over(earlier), F.lit(0)).alias(f"_{total}") for total in values.values()])
+    so_far = Window.partitionBy(*block).orderBy(name).rowsBetween(Window.unboundedPreceding, 0)
+    within = numbered.select("*", *[F.sum(c).over(so_far).alias(total) for c, total in values.items()])
+    joined = within.join(before, block)
+    return joined.withColumns({total: F.col(total) + F.col(f"_{total}") for total in values.values()}).drop("_block", *[f"_{t}" for t in values.values()])

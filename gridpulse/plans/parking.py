@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ..functions.geometry import KM_PER_DEGREE
 from ..operators.components import components
+from ..operators.cover import greedy_cover
 from ..operators.nearest import pairs_within
 from ..operators.selection import DEFAULT_MIN_TICKETS, ticket_counts
+from ..operators.sequence import running_totals
 from ..session import cut_lineage
 from .prepare import Prepared
 from .risk import ANALYSIS_YEAR, supply_per_cell, year_tickets
@@ -62,3 +64,20 @@ def demand_areas(p: Prepared, ample_supply: int = AMPLE_SUPPLY, **demand: int) -
     )
     zone = F.when(F.col("open_count") == 0, "Red").when(F.col("open_count") >= ample_supply, "Green")
     return summed.withColumn("zone", zone)
+
+
+def public_sites(p: Prepared, walking_km: float = WALKING_KM, **demand: int) -> DataFrame:
+    """Cells for new public car parks, in the order in which they serve most
+    tickets that neither idle apartment parking nor an earlier site serves."""
+    key = ["region_code", "grid_code"]
+    shared = idle_parking(p, walking_km, **demand).select(*key).distinct()
+    unserved = cut_lineage(demand_cells(p, **demand).join(shared, key, "left_anti"))
+    points = unserved.select("region_code", F.struct("grid_code", "tickets").alias("id"), F.col("center_lat").alias("lat"), F.col("center_lng").alias("lng"))
+    sites = p.centres.select("region_code", F.col("grid_code").alias("id"), F.col("center_lat").alias("lat"), F.col("center_lng").alias("lng"))
+    near = pairs_within(points, sites, ["region_code"], walking_km / KM_PER_DEGREE * 1.0001).where(F.col("distance") * KM_PER_DEGREE <= walking_km)
+    named = lambda cell: F.struct("region_code", F.col(cell).alias("grid_code"))
+    reach = cut_lineage(near.select(named("cand_id").alias("site"), named("point_id.grid_code").alias("item"), F.col("point_id.tickets").alias("weight")))
+    served = greedy_cover(reach).groupBy("site").agg(F.count("*").alias("cells"), F.sum("weight").alias("tickets"))
+    chosen = cut_lineage(served.select("site.*", "cells", "tickets"))
+    ranked = running_totals(chosen, ["region_code"], [F.col("tickets").desc(), F.col("grid_code")], {"tickets": "total_tickets"}, "rank")
+    return ranked.select("region_code", F.col("rank").cast("int"), "grid_code", "cells", "tickets", "total_tickets")

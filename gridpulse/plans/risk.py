@@ -118,20 +118,38 @@ def air_rows(air_contract: DataFrame) -> DataFrame:
     return tiered_fill(air_contract, ["no2", "co"], tiers).drop("no2_tier", "co_tier")
 
 
-def check_hours_covered(air: DataFrame, months: DataFrame) -> None:
-    """Fail when a scored (region, month) has an hour without a reporting station."""
+def uncovered_hours(air: DataFrame, months: DataFrame) -> DataFrame:
+    """Hours of the given (region, month) rows without a reporting station."""
     present = air.select("region_code", "analysis_month", "hour_of_day").distinct()
     wanted = months.select("region_code", "analysis_month", hours())
-    missing = wanted.join(present, ["region_code", "analysis_month", "hour_of_day"], "left_anti")
-    bad = missing.orderBy("region_code", "analysis_month", "hour_of_day").limit(5).collect()
+    return wanted.join(present, ["region_code", "analysis_month", "hour_of_day"], "left_anti")
+
+
+def check_hours_covered(air: DataFrame, months: DataFrame) -> None:
+    """Fail when a scored (region, month) has an hour without a reporting station."""
+    bad = uncovered_hours(air, months).orderBy("region_code", "analysis_month", "hour_of_day").limit(5).collect()
     if bad:
         detail = ", ".join(f"{b['region_code']} month {b['analysis_month']} hour {b['hour_of_day']}" for b in bad)
         raise RiskInputError(f"no reporting air station for: {detail}")
 
 
-def grid_env(air: DataFrame, kept: DataFrame, cells: DataFrame, months: DataFrame | None = None) -> DataFrame:
-    """Per kept cell, month and hour: nearest reporting station's no2, co and
-    env_sensitivity = 0.5 mm(no2) + 0.5 mm(co) within (region, month)."""
+def index_months(p: Prepared, air: DataFrame, year: int = ANALYSIS_YEAR) -> DataFrame:
+    """(region, month) rows that have both a snapped ticket and an air row."""
+    return ticket_months(p, year).join(air.select("region_code", "analysis_month").distinct(), ["region_code", "analysis_month"])
+
+
+def scorable(p: Prepared, air: DataFrame, year: int = ANALYSIS_YEAR) -> Prepared:
+    """The inputs of the regions whose index can be computed, for jobs in which
+    one region's gaps must not stop the others."""
+    months = cut_lineage(index_months(p, air, year))
+    failing = uncovered_hours(air, months).select("region_code").distinct()
+    regions = cut_lineage(months.select("region_code").distinct().join(failing, "region_code", "left_anti"))
+    own = [df.join(broadcast_bounded(regions), "region_code", "left_semi") for df in (p.tickets, p.apartments, p.stations, p.cells)]
+    return Prepared(*own)
+
+
+def cell_air(air: DataFrame, kept: DataFrame, cells: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    """no2 and co of the nearest reporting station per kept cell, month and hour."""
     if months is not None:
         air = air.join(broadcast_bounded(months), ["region_code", "analysis_month"], "left_semi")
     centres = cells.join(kept.select("region_code", "grid_code"), ["region_code", "grid_code"], "left_semi").select(
@@ -140,7 +158,13 @@ def grid_env(air: DataFrame, kept: DataFrame, cells: DataFrame, months: DataFram
     reporting = air.select("region_code", "station_code", "lat", "lng", "analysis_month", "hour_of_day")
     nearest = spatial.nearest_station_per_hour(reporting, centres)
     values = air.select("station_code", "analysis_month", "hour_of_day", "no2", "co")
-    rows = nearest.join(values, ["station_code", "analysis_month", "hour_of_day"], "left")
+    return nearest.join(values, ["station_code", "analysis_month", "hour_of_day"], "left")
+
+
+def grid_env(air: DataFrame, kept: DataFrame, cells: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    """Per kept cell, month and hour: nearest reporting station's no2, co and
+    env_sensitivity = 0.5 mm(no2) + 0.5 mm(co) within (region, month)."""
+    rows = cell_air(air, kept, cells, months)
     used = rows.select("region_code", "analysis_month", "no2", "co")
     bounds = broadcast_bounded(minmax_bounds(used, ["region_code", "analysis_month"], ["no2", "co"]))
     return rows.join(bounds, ["region_code", "analysis_month"], "left").select(
@@ -170,24 +194,32 @@ RISK_COLUMNS = (
 )
 
 
+def weighted_score() -> Column:
+    """Score from 0 to 100 of the four components."""
+    return 100.0 * (
+        W_SUPPLY * F.col("supply_shortage")
+        + W_DEMAND * F.col("demand_pressure")
+        + W_TRAFFIC * F.col("traffic_congest")
+        + W_ENV * F.col("env_sensitivity")
+    )
+
+
 def regional_risk(
     p: Prepared,
     air_contract: DataFrame,
     kept: DataFrame,
     year: int = ANALYSIS_YEAR,
     run_ids: DataFrame | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """The regional risk index for every region in the inputs.
 
     ``kept``: active cells (region_code, grid_code). ``run_ids``: region_code,
-    pipeline_run_id (default '<region>-<year>').
+    pipeline_run_id (default '<region>-<year>'). ``only``: (region_code,
+    analysis_month) rows to score; the inputs of all months are checked.
     """
     air = air_rows(air_contract)
-    months = (
-        ticket_months(p, year)
-        .join(air.select("region_code", "analysis_month").distinct(), ["region_code", "analysis_month"])
-    )
-    months = cut_lineage(months)
+    months = cut_lineage(index_months(p, air, year))
     regions_kept = kept.select("region_code").distinct()
     lacking = regions_kept.join(months, "region_code", "left_anti").orderBy("region_code").limit(5).collect()
     if lacking:
@@ -195,6 +227,8 @@ def regional_risk(
             "no month common to tickets and air for: " + ", ".join(r["region_code"] for r in lacking)
         )
     check_hours_covered(air, months)
+    if only is not None:
+        months = months.join(broadcast_bounded(only), ["region_code", "analysis_month"], "left_semi")
 
     demand = with_minmax(
         demand_counts(p, kept, year)
@@ -219,12 +253,6 @@ def regional_risk(
         ids = F.col("pipeline_run_id")
     rows = env.join(cell_month, ["region_code", "analysis_month", "grid_code"], "inner")
     traffic = traffic_weight(F.col("hour_of_day"))
-    score = 100.0 * (
-        W_SUPPLY * F.col("supply_shortage")
-        + W_DEMAND * F.col("demand_pressure")
-        + W_TRAFFIC * F.col("traffic_congest")
-        + W_ENV * F.col("env_sensitivity")
-    )
     return (
         rows.select(
             ids.alias("pipeline_run_id"),
@@ -238,7 +266,7 @@ def regional_risk(
             traffic.alias("traffic_congest"),
             "env_sensitivity",
         )
-        .withColumn("risk_score", score)
+        .withColumn("risk_score", weighted_score())
         .select(*RISK_COLUMNS)
     )
 
