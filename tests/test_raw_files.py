@@ -71,6 +71,23 @@ def test_each_csv_in_its_own_encoding(spark, tmp_path):
     assert sorted((r.file, r.place) for r in rows) == [("a", "중앙로 1"), ("b", "중앙로 1")]
 
 
+def test_encodings_are_judged_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw, "READ_BYTES", 5)
+    text = "가온로 1\n\n중앙시장 앞 긴 줄 하나 둘 셋\n끝"
+    contents = {"a": text.encode(), "b": text.encode("cp949"), "c": b"", "d": text.encode() + b"\xff\xff", "e": (text + "\n").encode("cp949")}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+        for size in (1, 3, 7, 11, 100):
+            parts = [b"".join(raw.lines_from(str(tmp_path / name), i, i + size)) for i in range(0, max(len(content), 1), size)]
+            assert b"".join(parts) == content
+            assert all(part.endswith(b"\n") for part in parts if part and not content.endswith(part))
+    for size in (4, 1000):
+        found = {r.path[-1]: r.encoding for r in raw.detect_encodings(spark, str(tmp_path), split_bytes=size).collect()}
+        assert found == {"a": "UTF-8", "b": "MS949", "d": None, "e": "MS949"}
+    with pytest.raises(ValueError, match="in parts"):
+        raw.detect_encodings(spark, str(tmp_path), ["UTF-16"])
+
+
 def test_builds_refuse_stations_with_missing_hours(spark):
     full = spark.createDataFrame([(1, 5, h) for h in range(24)], "station_code long, analysis_month int, hour_of_day int")
     require_complete_hours(full)
