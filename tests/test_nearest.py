@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import random
 
-from gridpulse.operators.nearest import nearest
+from gridpulse.operators.nearest import BLOCK_CANDIDATES, nearest
+from gridpulse.plans import spatial
 
 
 def _brute(points, cands):
@@ -68,3 +69,38 @@ def test_few_sparse_candidates(spark):
     cands.append(("a", "s9", cands[0][2], cands[0][3]))  # two stations on one site
     points = [("a", 37.0 + rng.uniform(-0.2, 0.7), 127.0 + rng.uniform(-0.2, 0.7)) for _ in range(200)]
     _same(_run(spark, points, cands, 0.01), _brute(points, cands))
+
+
+def test_more_candidates_at_one_place_than_one_array_holds(spark):
+    rng = random.Random(5)
+    cands = [("a", f"s{i:04d}", 37.0 + rng.uniform(0, 0.001), 127.0) for i in range(2 * BLOCK_CANDIDATES + 1)]
+    points = [("a", 37.0 + rng.uniform(0, 0.001), 127.0) for _ in range(20)]
+    _same(_run(spark, points, cands, 0.01), _brute(points, cands))
+
+
+def test_far_points_are_searched_once(spark):
+    cells = [("a", f"{i}-{j}", 37.0 + i * 0.001, 127.0 + j * 0.001) for i in range(5) for j in range(5)]
+    p = spark.createDataFrame([("a", 0.0, 0.0), ("a", 37.0, 127.0)], "region_code string, lat double, lng double")
+    c = spark.createDataFrame(cells, "region_code string, cid string, lat double, lng double")
+    found = nearest(p, c, ["region_code"], cand_id="cid", first_radius=0.001, enclosure=0.004)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 2 and "Join" not in plan and "Aggregate" not in plan
+
+
+def test_sets_of_many_stations_have_short_names(spark, monkeypatch):
+    stations = [("a", 10**12 + i, 37.0 + i * 0.001, 127.0) for i in range(50)]
+    reporting = spark.createDataFrame(
+        [(*s, 1, hour) for hour in (0, 1, 2) for s in stations[hour // 2 :]],
+        "region_code string, station_code long, lat double, lng double, analysis_month int, hour_of_day int",
+    )
+    centres = spark.createDataFrame([("a", "c", 37.0, 127.0)], "region_code string, grid_code string, center_lat double, center_lng double")
+    searched = []
+
+    def watched(points, candidates, scope, **how):
+        searched.extend(points.select(*scope).collect())
+        return nearest(points, candidates, scope, **how)
+
+    monkeypatch.setattr(spatial, "nearest", watched)
+    rows = spatial.nearest_station_per_hour(reporting, centres).collect()
+    assert {r["hour_of_day"]: r["station_code"] - 10**12 for r in rows} == {0: 0, 1: 0, 2: 1}
+    assert len(searched) == 2 and all(len("".join(map(str, key))) < 10 for key in searched)
