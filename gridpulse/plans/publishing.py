@@ -29,7 +29,7 @@ def publish_rollback_cycle(spark: SparkSession, t: Tables, state_dir: str, year:
     Returns every cell ever published with its id, the run that brought it and
     its facts in the active run.
     """
-    p = prepare(t)
+    p = prepare(t, ticket_columns=contracts.ENFORCEMENT_COLUMNS)
     p = Prepared(cut_lineage(p.tickets), cut_lineage(p.apartments), p.stations, p.cells)
     air = cut_lineage(contracts.air_contract(t.air_readings, t.air_stations, year))
     runs = []
