@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from gridpulse.operators.nearest import BLOCK_CANDIDATES, nearest
+from gridpulse.operators.nearest import BLOCK_CANDIDATES, nearest, nearest_nearby
 from gridpulse.plans import spatial
 
 
@@ -104,3 +104,25 @@ def test_sets_of_many_stations_have_short_names(spark, monkeypatch):
     rows = spatial.nearest_station_per_hour(reporting, centres).collect()
     assert {r["hour_of_day"]: r["station_code"] - 10**12 for r in rows} == {0: 0, 1: 0, 2: 1}
     assert len(searched) == 2 and all(len("".join(map(str, key))) < 10 for key in searched)
+
+
+def test_no_row_for_points_beyond_the_distance_of_interest(spark):
+    cells = [("a", f"{i}-{j}", 37.0 + i * 0.001, 127.0 + j * 0.001) for i in range(9) for j in range(9)]
+    points = [("a", 37.0, 127.0), ("a", 36.99, 127.0), ("a", 36.9, 127.0), ("a", 0.0, 0.0), ("a", 127.0, 37.0)]
+    p = spark.createDataFrame(points, "region_code string, lat double, lng double")
+    c = spark.createDataFrame(cells, "region_code string, cid string, lat double, lng double")
+    found = nearest(p, c, ["region_code"], cand_id="cid", first_radius=0.001, enclosure=0.004, within=0.03).collect()
+    assert {(r["lat"], r["nearest_id"]) for r in found} == {(37.0, "0-0"), (36.99, "0-0")}
+
+
+def test_nearby_candidates_are_found_without_grouping_the_rows(spark):
+    rng = random.Random(11)
+    cells = [("a", f"{i}-{j}", 37.0 + i * 0.001, 127.0 + j * 0.001) for i in range(5) for j in range(5)]
+    points = [("a", 37.0 + rng.uniform(-0.002, 0.006), 127.0 + rng.uniform(-0.002, 0.006)) for _ in range(100)] + [("a", 37.0005, 127.0005)]
+    p = spark.createDataFrame([*points, ("a", None, 127.0)], "region_code string, lat double, lng double")
+    c = spark.createDataFrame(cells, "region_code string, cid string, lat double, lng double")
+    found = nearest_nearby(p, c, ["region_code"], cand_xy=("lat", "lng"), cand_id="cid", radius=0.0008)
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r["region_code"], r["lat"], r["lng"]): r["nearest_id"] for r in found.collect()}
+    want = {k: cid if d <= 0.0008 else None for k, (d, cid) in _brute(points, cells).items()}
+    assert got == {**want, ("a", None, 127.0): None}

@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 from gridpulse import jobs
+from gridpulse.plans import contracts
 from gridpulse.plans.prepare import INDEX_TICKET_COLUMNS
 
 
 def test_the_index_parses_and_writes_no_place_texts(spark, tiny_dir):
     tickets = jobs._prepared(spark, tiny_dir).tickets
     assert set(tickets.columns) == {*INDEX_TICKET_COLUMNS, "distance"}
+
+
+def test_only_rows_of_repeated_tickets_are_shuffled_whole(spark):
+    rows = [(1, "a"), (2, "b"), (2, "b"), (None, "c"), (None, "c"), (3, None)]
+    once = contracts.one_row_per_ticket(spark.createDataFrame(rows, "event_id long, place_text string"))
+    assert sorted(once.collect(), key=str) == sorted({(1, "a"), (2, "b"), (None, "c"), (3, None)}, key=str)
