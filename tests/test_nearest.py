@@ -126,3 +126,11 @@ def test_nearby_candidates_are_found_without_grouping_the_rows(spark):
     got = {(r["region_code"], r["lat"], r["lng"]): r["nearest_id"] for r in found.collect()}
     want = {k: cid if d <= 0.0008 else None for k, (d, cid) in _brute(points, cells).items()}
     assert got == {**want, ("a", None, 127.0): None}
+
+
+def test_nearby_cells_are_compared_without_functions_on_arrays(spark):
+    points = spark.createDataFrame([("a", 0.5, 0.5), ("a", 0.5, 0.9)], "region_code string, lat double, lng double")
+    cells = spark.createDataFrame([("a", "right", 0.5, 0.6), ("a", "left", 0.5, 0.4), ("a", "far", 0.5, 0.75)], "region_code string, cid string, lat double, lng double")
+    found = nearest_nearby(points, cells, ["region_code"], cand_xy=("lat", "lng"), cand_id="cid", radius=0.12)
+    assert {(r.lng, r.nearest_id) for r in found.collect()} == {(0.5, "left"), (0.9, None)}
+    assert "transform(" not in found._jdf.queryExecution().toString()

@@ -16,3 +16,11 @@ def test_only_rows_of_repeated_tickets_are_shuffled_whole(spark):
     rows = [(1, "a"), (2, "b"), (2, "b"), (None, "c"), (None, "c"), (3, None)]
     once = contracts.one_row_per_ticket(spark.createDataFrame(rows, "event_id long, place_text string"))
     assert sorted(once.collect(), key=str) == sorted({(1, "a"), (2, "b"), (None, "c"), (3, None)}, key=str)
+
+
+def test_ticket_ids_are_counted_in_as_many_parts_as_the_session_shuffles_into(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(contracts, "cut_lineage", lambda df: written.append(df) or df)
+    contracts.one_row_per_ticket(spark.range(9).withColumnRenamed("id", "event_id"))
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan

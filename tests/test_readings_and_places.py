@@ -89,3 +89,13 @@ def test_hotspots_rank_and_driver(spark):
     rows = [("r", "a", cell, 2025, 1, hour, d, 0.2, 0.3, 0.4, score) for cell, d, score in (("2", 1.0, 50.0), ("1", 0.1, 50.0), ("3", 0.1, 60.0)) for hour in (0, 1)]
     out = hotspots.risk_hotspots(spark.createDataFrame(rows, RISK_SCHEMA), k=2).orderBy("rank").collect()
     assert [(r["rank"], r.grid_code, r.driver) for r in out] == [(1, "3", "env_sensitivity"), (2, "1", "env_sensitivity")]
+
+
+def test_hour_labels_are_matched_once_and_readings_sorted_by_a_number(spark):
+    rows = [(1, "site_2025.csv", label, None, None, None, 1.0, 1.0, None) for label in ("2025-02-28 24:00", "02-30-05", "03-01-05", "2025-03-01 25:00", "noon")]
+    readings = contracts.air_readings(spark.createDataFrame(rows, READING))
+    assert {r.measured_text: r.measured_at and r.measured_at.isoformat() for r in readings.collect()} == {
+        "2025-02-28 24:00": "2025-03-01T00:00:00", "02-30-05": None, "03-01-05": "2025-03-01T05:00:00", "2025-03-01 25:00": None, "noon": None,
+    }
+    plan = readings._jdf.queryExecution().executedPlan().toString()
+    assert "regexp_extract(measured_text" not in plan and "xxhash64(station_code" in plan
