@@ -42,6 +42,7 @@ HEAD_WORDS = 1_000_000
 SEGMENT_TOKENS = 2_000_000
 PART_BYTES = 128 << 20
 BLOCK_TOKENS = 1_000_000
+PROBED_PAIRS = 1 << 15
 #: With 12 bits for each entry, 8 hashes find one of 300 absent pairs by mistake.
 HASHES = 8
 BITS_PER_ENTRY = 12
@@ -156,18 +157,25 @@ class Part:
 
     def counts(self, pairs: np.ndarray) -> np.ndarray:
         """Rounded count of each pair of this part."""
+        # Frequent pairs have the most levels, so each is probed once.
+        different, places = np.unique(pairs, return_inverse=True)
+        # Blocks of this size stay in a core's cache.
+        parts = [self._counts(different[begin : begin + PROBED_PAIRS]) for begin in range(0, len(different), PROBED_PAIRS)]
+        return np.concatenate([np.empty(0), *parts])[places]
+
+    def _counts(self, pairs: np.ndarray) -> np.ndarray:
         found = np.zeros(len(pairs))
-        alive, level = np.arange(len(pairs)), 0
         segment = segment_of(pairs, self.segments) - self.first
-        sizes, offsets = self.sizes[segment], self.offsets[segment]
+        alive, level, sizes, offsets = np.arange(len(pairs)), 0, self.sizes[segment], self.offsets[segment]
         while len(alive):
             level += 1
-            start, step = steps(pairs[alive], level)
-            for i in range(HASHES):
-                place = (start + np.uint64(i) * step) % sizes[alive]
-                bit = self.bits[offsets[alive] + (place >> np.uint64(3))] >> (place & np.uint64(7)).astype(np.uint8) & 1
-                hit = bit == 1
-                alive, start, step = alive[hit], start[hit], step[hit]
+            place, step = steps(pairs, level)
+            for _ in range(HASHES):
+                bit = place % sizes
+                hit = np.flatnonzero(self.bits[offsets + (bit >> np.uint64(3))] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                if len(hit) < len(alive):
+                    alive, pairs, sizes, offsets, place, step = (x[hit] for x in (alive, pairs, sizes, offsets, place, step))
+                place = place + step
             found[alive] = 2.0 ** (level - 1)
         return found
 
@@ -223,8 +231,10 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
 def _found(sorted_words: np.ndarray, counts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     if not len(sorted_words):
         return np.zeros(len(tokens), dtype=np.int64)
-    at = np.minimum(np.searchsorted(sorted_words, tokens), len(sorted_words) - 1)
-    return np.where(sorted_words[at] == tokens, counts[at], 0)
+    # A text repeats its words: each is looked up once, in the order of the list.
+    different, places = np.unique(tokens, return_inverse=True)
+    at = np.minimum(np.searchsorted(sorted_words, different), len(sorted_words) - 1)
+    return np.where(sorted_words[at] == different, counts[at], 0)[places]
 
 
 def score(

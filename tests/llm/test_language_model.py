@@ -65,3 +65,13 @@ def test_probes_give_the_level_back():
     assert (found >= rounded).all()
     assert (found == rounded).mean() > 0.98
     assert (part.counts(rng.integers(0, 2**64, 20_000, dtype=np.uint64)) == 0).mean() > 0.98
+
+
+def test_a_repeated_pair_is_probed_once(monkeypatch):
+    pairs = np.arange(1, 2001, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    counts = np.full(2000, 5)
+    part = language_model.Part(0, 1, [language_model.filter_bits(pairs, counts).tobytes()])
+    probed, steps = [], language_model.steps
+    monkeypatch.setattr(language_model, "steps", lambda found, level: probed.append(len(found)) or steps(found, level))
+    assert (part.counts(np.tile(pairs, 50)) >= 4).all()
+    assert max(probed) == 2000
