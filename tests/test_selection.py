@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gridpulse.operators.selection import active_cells, keep_selected, selection_report, simple_active_cells
+from gridpulse.operators.selection import active_cells, count_tickets, keep_selected, selection_report, simple_active_cells
 
 
 def _cells(spark, region="r1", codes=("g1", "g2", "g3", "g4")):
@@ -91,3 +91,19 @@ def test_older_rules(spark):
     three = {tuple(r) for r in simple_active_cells(cells, tickets, apartments, stations, "any_source").collect()}
     assert two == {("r1", "g1"), ("r1", "g2")}
     assert three == {("r1", "g1"), ("r1", "g2"), ("r1", "g3")}
+
+
+def test_counts_of_tickets_select_and_report_as_the_tickets_do(spark):
+    rows = [(i, "r1", cell, f"2025-0{i % 2 + 1}-05 08:00:00") for i, cell in enumerate(["g1"] * 60 + ["g2"] * 9 + [None] * 3)]
+    tickets = spark.createDataFrame(rows, "event_id long, region_code string, grid_code string, at string").selectExpr(
+        "event_id", "region_code", "grid_code", "CAST(at AS timestamp_ntz) AS enforced_at", "37.0D + event_id AS lat", "127.0D AS lng"
+    )
+    counted = count_tickets(tickets, ("lat", "lng"))
+    # Two cells in two months, and each ticket without a cell by its position.
+    assert sorted(r["tickets"] for r in counted.collect()) == [1, 1, 1, 4, 5, 30, 30]
+    none = _points(spark, [])
+    for least in (9, 50):
+        kept = [active_cells(_cells(spark), t, none, none, least) for t in (tickets, counted)]
+        assert _kept(kept[0]) == _kept(kept[1])
+        reports = [selection_report(_cells(spark), k, t, none, least).collect() for k, t in zip(kept, (tickets, counted))]
+        assert reports[0] == reports[1]
